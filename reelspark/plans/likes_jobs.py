@@ -46,7 +46,7 @@ def write_like_graph(store: Store, graph: LikeGraph) -> LikeGraph:
 
 def build_like_graph(spark: SparkSession, table_dir: str) -> DataFrame:
     """Build the graph, write its tables and documents, and return the like edges."""
-    store = Store.for_job(spark, "likes_graph")
+    store = Store.for_job(spark, "likes_graph", table_dir)
     return write_like_graph(store, like_graph(spark, table_dir)).edges
 
 

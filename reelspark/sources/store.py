@@ -13,6 +13,8 @@ itself during this run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.session import run_root
@@ -31,9 +33,10 @@ class Store:
         self._fs = self._Path(self.root).getFileSystem(conf)
 
     @classmethod
-    def for_job(cls, spark: SparkSession, name: str) -> "Store":
-        """The store of one job family in this run's shared folder."""
-        return cls(spark, f"{run_root(spark)}/{name}")
+    def for_job(cls, spark: SparkSession, name: str, source: str = "") -> "Store":
+        """The store of one job family and input folder in this run's shared folder."""
+        tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+        return cls(spark, f"{run_root(spark)}/{name}-{tag}")
 
     # -- paths and listing -------------------------------------------------
     def table_dir(self, table: str) -> str:
