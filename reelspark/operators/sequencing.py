@@ -68,3 +68,30 @@ def top_per_group(df: DataFrame, group: list[str], order: list, k: int, name: st
     """
     w = Window.partitionBy(*group).orderBy(*_order_exprs(order))
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def running_totals(df: DataFrame, order: list, columns: list[str], suffix: str = "_cum") -> DataFrame:
+    """``df`` with, for each column c, ``c + suffix`` = sum of c over this row and all rows before it.
+
+    Same scheme as ``consecutive_positions``: range partitions in ``order``
+    (a unique order), running sums inside each partition, then the totals of
+    the partitions before added as offsets (one row per partition reaches
+    the driver).
+    """
+    exprs = _order_exprs(order)
+    tagged = checkpointed(df.repartitionByRange(*exprs).withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy("_pid").orderBy(*exprs).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.select("*", *[F.sum(c).over(w).alias(f"_l{c}") for c in columns])
+    totals = sorted(tagged.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in columns]).collect(),
+                    key=lambda r: r["_pid"])
+    running = {c: 0 for c in columns}
+    offsets = {c: [] for c in columns}
+    for r in totals:
+        for c in columns:
+            offsets[c] += [F.lit(r["_pid"]), F.lit(running[c])]
+            running[c] += r[c] or 0
+    out = local
+    for c in columns:
+        off = F.create_map(*offsets[c])[F.col("_pid")] if offsets[c] else F.lit(0)
+        out = out.withColumn(c + suffix, F.col(f"_l{c}") + F.coalesce(off, F.lit(0)))
+    return out.drop("_pid", *[f"_l{c}" for c in columns])
