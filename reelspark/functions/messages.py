@@ -8,7 +8,7 @@ rejection with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import is_number
@@ -25,70 +25,93 @@ _RATING_FIELDS = ("userID long, movieID long, rating double, "
                   + ", ".join(f"{d} int" for d in DATE_FIELDS))
 
 
-def parse_feed_message(message: Column) -> Column:
-    """Struct of a queue message ``{"<row number>": {userID, movieID, rating, ...}}``.
+def _staged(df: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
+    """One projection step. Each JSON document is parsed in its own step, so
+    the parsed value is computed once even though many checks read it
+    (Spark does not share work between the branches of a CASE)."""
+    return df.select(*keep, *columns)
+
+
+def _settled(df: DataFrame, keep: list[str], parsed: Column, out: str) -> DataFrame:
+    """``df`` with the parsed struct as column ``out``, behind a one-row explode.
+
+    Without it, a later filter on ``out.reason`` would be pushed below the
+    projections with every check's parse inlined again; a filter cannot
+    move below a generator, so the text is parsed once.
+    """
+    return df.select(*keep, F.explode(F.array(parsed)).alias(out))
+
+
+def parse_feed_messages(df: DataFrame, col: str = "message", out: str = "_p") -> DataFrame:
+    """``df`` plus struct ``out`` for a queue message ``{"<row number>": {userID, movieID, rating, ...}}``.
 
     Fields: row_no, user_id, movie_id, rating, the six date fields and
     ``reason`` (NULL for a valid message). A message is valid when it is a
     JSON object with exactly one key (a whole number), whose value is an
     object with integer userID and movieID and a numeric rating in [0, 5].
+    Works on batch and streaming DataFrames alike.
     """
-    envelope = F.from_json(message, "map<string,string>")
-    key = F.element_at(F.map_keys(envelope), 1)
-    body_text = F.element_at(F.map_values(envelope), 1)
-    body = F.from_json(body_text, _RATING_FIELDS)
-    row_no = key.try_cast("long")
-    rating = body["rating"]
-    reason = (F.when(envelope.isNull(), F.lit("invalid_json"))
-              .when(F.size(envelope) != 1, F.lit("not_one_key"))
+    keep = df.columns
+    env = _staged(df, keep, F.from_json(F.col(col), "map<string,string>").alias("_env"))
+    parts = _staged(env, keep, F.col("_env").isNull().alias("_no_env"), F.size("_env").alias("_n"),
+                    F.element_at(F.map_keys("_env"), 1).alias("_key"),
+                    F.element_at(F.map_values("_env"), 1).alias("_text"))
+    body = _staged(parts, keep, "_no_env", "_n", "_key", "_text", F.from_json("_text", _RATING_FIELDS).alias("_b"))
+    b, row_no, rating = F.col("_b"), F.col("_key").try_cast("long"), F.col("_b.rating")
+    reason = (F.when(F.col("_no_env"), F.lit("invalid_json"))
+              .when(F.col("_n") != 1, F.lit("not_one_key"))
               .when(row_no.isNull(), F.lit("bad_row_number"))
-              .when(body.isNull() | ~F.startswith(F.ltrim(body_text), F.lit("{")), F.lit("not_an_object"))
-              .when(body["userID"].isNull(), F.lit("bad_user_id"))
-              .when(body["movieID"].isNull(), F.lit("bad_movie_id"))
+              .when(b.isNull() | ~F.startswith(F.ltrim("_text"), F.lit("{")), F.lit("not_an_object"))
+              .when(b["userID"].isNull(), F.lit("bad_user_id"))
+              .when(b["movieID"].isNull(), F.lit("bad_movie_id"))
               .when(rating.isNull(), F.lit("missing_rating"))
               .when(F.isnan(rating), F.lit("nan_rating"))
               .when((rating < 0) | (rating > 5), F.lit("out_of_range")))
-    return F.struct(row_no.alias("row_no"), body["userID"].alias("user_id"),
-                    body["movieID"].alias("movie_id"), rating.alias("rating"),
-                    *[body[d].alias(d) for d in DATE_FIELDS], reason.alias("reason"))
+    parsed = F.struct(row_no.alias("row_no"), b["userID"].alias("user_id"), b["movieID"].alias("movie_id"),
+                      rating.alias("rating"), *[b[d].alias(d) for d in DATE_FIELDS], reason.alias("reason"))
+    return _settled(body, keep, parsed, out)
 
 
-def parse_post_body(body: Column) -> Column:
-    """Struct of a rating API body: user_id, movie_id, rating, genres, reason.
+def parse_post_bodies(df: DataFrame, col: str = "body", out: str = "_p") -> DataFrame:
+    """``df`` plus struct ``out`` of a rating API body: user_id, movie_id, rating, genres, reason.
 
     Valid when the body is a JSON object with integer userID and movieID. A
     NULL, NaN or absent rating becomes 0; an absent or NULL flag counts 0;
     ``genres`` lists the names whose flag is 1, ascending.
     """
-    fields = "userID long, movieID long, rating double, " + ", ".join(
-        f"`genre-{g}` int" for g in API_GENRES)
-    parsed = F.from_json(body, fields)
-    is_object = F.startswith(F.ltrim(body), F.lit("{"))
-    reason = (F.when(parsed.isNull() | ~is_object, F.lit("invalid_json"))
-              .when(parsed["userID"].isNull(), F.lit("bad_user_id"))
-              .when(parsed["movieID"].isNull(), F.lit("bad_movie_id")))
-    rating = F.when(is_number(parsed["rating"]), parsed["rating"]).otherwise(F.lit(0.0))
-    flagged = F.filter(F.array(*[F.when(parsed[f"genre-{g}"] == 1, F.lit(g)) for g in sorted(API_GENRES)]),
+    keep = df.columns
+    fields = "userID long, movieID long, rating double, " + ", ".join(f"`genre-{g}` int" for g in API_GENRES)
+    parsed = _staged(df, keep, F.from_json(F.col(col), fields).alias("_j"),
+                     F.startswith(F.ltrim(F.col(col)), F.lit("{")).alias("_obj"))
+    j = F.col("_j")
+    reason = (F.when(j.isNull() | ~F.col("_obj"), F.lit("invalid_json"))
+              .when(j["userID"].isNull(), F.lit("bad_user_id"))
+              .when(j["movieID"].isNull(), F.lit("bad_movie_id")))
+    rating = F.when(is_number(j["rating"]), j["rating"]).otherwise(F.lit(0.0))
+    flagged = F.filter(F.array(*[F.when(j[f"genre-{g}"] == 1, F.lit(g)) for g in sorted(API_GENRES)]),
                        lambda g: g.isNotNull())
-    return F.struct(parsed["userID"].alias("user_id"), parsed["movieID"].alias("movie_id"),
-                    rating.alias("rating"), flagged.alias("genres"), reason.alias("reason"))
+    return _settled(parsed, keep, F.struct(j["userID"].alias("user_id"), j["movieID"].alias("movie_id"),
+                                           rating.alias("rating"), flagged.alias("genres"),
+                                           reason.alias("reason")), out)
 
 
-def parse_patient_record(record: Column) -> Column:
-    """Struct of the eight features of a scoring request plus ``reason``.
+def parse_patient_records(df: DataFrame, col: str = "record", out: str = "_p") -> DataFrame:
+    """``df`` plus struct ``out``: the eight features of a scoring request plus ``reason``.
 
     Valid when the text is a JSON object holding all eight features as JSON
     numbers; the six integer features must be whole (41.0 counts as 41).
     """
-    parsed = F.from_json(record, ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
-    is_object = F.startswith(F.ltrim(record), F.lit("{"))
-    reason = F.when(parsed.isNull() | ~is_object, F.lit("invalid_json"))
+    keep = df.columns
+    parsed = _staged(df, keep, F.from_json(F.col(col), ", ".join(f"{c} double" for c in FEATURE_COLUMNS)).alias("_j"),
+                     F.startswith(F.ltrim(F.col(col)), F.lit("{")).alias("_obj"))
+    j = F.col("_j")
+    reason = F.when(j.isNull() | ~F.col("_obj"), F.lit("invalid_json"))
     for c in FEATURE_COLUMNS:
-        reason = reason.when(~is_number(parsed[c]), F.lit(f"missing_{c}"))
+        reason = reason.when(~is_number(j[c]), F.lit(f"missing_{c}"))
     for c in INTEGER_FEATURES:
-        reason = reason.when(parsed[c] != F.floor(parsed[c]), F.lit(f"not_integer_{c}"))
-    values = [(parsed[c].cast("int") if c in INTEGER_FEATURES else parsed[c]).alias(c) for c in FEATURE_COLUMNS]
-    return F.struct(*values, reason.alias("reason"))
+        reason = reason.when(j[c] != F.floor(j[c]), F.lit(f"not_integer_{c}"))
+    values = [(j[c].cast("int") if c in INTEGER_FEATURES else j[c]).alias(c) for c in FEATURE_COLUMNS]
+    return _settled(parsed, keep, F.struct(*values, reason.alias("reason")), out)
 
 
 def plain_decimal(x: Column) -> Column:

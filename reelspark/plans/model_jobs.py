@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.messages import canonical_record_text, parse_patient_record, record_digest, short_id
+from reelspark.functions.messages import canonical_record_text, parse_patient_records, record_digest, short_id
 from reelspark.operators import evaluation as EV
 from reelspark.operators import mlp
 from reelspark.operators.sequencing import consecutive_positions, rank_within
@@ -235,7 +235,7 @@ def model_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def parse_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid requests with features, digest and short id; invalid requests with text and reason)."""
-    parsed = requests.select("request_id", "received_at", "record", parse_patient_record(F.col("record")).alias("_p"))
+    parsed = parse_patient_records(requests.select("request_id", "received_at", "record"))
     valid = parsed.where(F.col("_p.reason").isNull())
     digest = record_digest(canonical_record_text(F.col("_p")))
     valid = valid.select("request_id", digest.alias("record_digest"), *[F.col(f"_p.{c}") for c in FEATURE_COLUMNS])

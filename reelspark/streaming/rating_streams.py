@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.functions.messages import parse_post_body
+from reelspark.functions.messages import parse_post_bodies
 from reelspark.operators.feed import parse_feed
 from reelspark.operators.genres import genres_per_movie
 from reelspark.operators.joins import bounded_broadcast
@@ -17,7 +17,7 @@ KEYED_COLUMNS = ["user_id", "movie_id", "rating", "post_id", "genres"]
 
 def parse_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid posts, quarantined posts) of rating API bodies."""
-    parsed = posts.select("post_id", "received_at", "body", parse_post_body(F.col("body")).alias("_p"))
+    parsed = parse_post_bodies(posts.select("post_id", "received_at", "body"))
     valid = parsed.where(F.col("_p.reason").isNull()).select(
         "_p.user_id", "_p.movie_id", "_p.rating", "post_id", "_p.genres")
     rejected = parsed.where(F.col("_p.reason").isNotNull()).select(
