@@ -100,3 +100,36 @@ def read_stream_table(spark: SparkSession, table_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_dir)
+
+
+def _numbered_text_rows(df: DataFrame, name: str) -> DataFrame:
+    """Rows of a text-file read numbered 1, 2, ... in file order.
+
+    Within a file split rows arrive in order, so (file, split start, id
+    within the split) is the file order; the numbering itself is exact and
+    distributed.
+    """
+    from pyspark.sql import functions as F
+
+    from reelspark.operators.sequencing import consecutive_positions
+
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_mid"))
+    return consecutive_positions(tagged, ["_file", "_block", "_mid"], name, start=1).drop("_file", "_block", "_mid")
+
+
+def read_ratings_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated ratings file with a header, as the ``rated_movies`` table.
+
+    Columns are read with the declared types; ``line_no`` numbers the lines
+    in file order.
+    """
+    schema = T.StructType([f for f in RATED_MOVIES.fields if f.name != "line_no"])
+    raw = spark.read.schema(schema).option("sep", "\t").option("header", True).csv(path)
+    return _numbered_text_rows(raw, "line_no").select(*RATED_MOVIES.fieldNames())
+
+
+def read_genres_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated genre file with a header, as the ``movie_genres`` table."""
+    return spark.read.schema(MOVIE_GENRES).option("sep", "\t").option("header", True).csv(path)
