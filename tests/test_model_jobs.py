@@ -159,3 +159,12 @@ def test_align_by_position(spark, odd_dir, scratch):
     assert [tuple(r)[1:] for r in got.orderBy("position").collect()] == want
     with pytest.raises(ValueError):
         J.align_by_position(spark.read.parquet(scratch + "/f"), spark.read.parquet(scratch + "/l").limit(3))
+
+
+def test_training_independent_of_partitioning(spark, sf0001):
+    records = read_table(spark, sf0001, "patient_records")
+    s = mlp.Setting(max_iter=5)
+    few = mlp.fit(records.coalesce(2), s)
+    many = mlp.fit(records.repartition(mlp.DRIVER_SUM_PARTITIONS + 8), s)
+    for (wa, ba), (wb, bb) in zip(few.weights, many.weights):
+        assert np.abs(wa - wb).max() < 1e-4 and np.abs(ba - bb).max() < 1e-4
