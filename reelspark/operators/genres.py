@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.functions.columns import is_number
+from reelspark.functions.columns import counts_for_genres, is_number
 from reelspark.operators.joins import bounded_broadcast, collect_bounded
+from reelspark.operators.sequencing import top_per_group
 
 # Upper bound on distinct genre strings; the vocabulary becomes columns,
 # vector positions and map keys, so it must stay small.
@@ -128,3 +129,23 @@ def rating_genre_centered(matrix: DataFrame, genre_means: DataFrame) -> DataFram
     means = F.broadcast(genre_means.select("genre", F.col("avg_rating").alias("_mean")))
     return (matrix.join(means, "genre", "inner")
             .select("line_no", "genre", (F.col("value") - F.col("_mean")).alias("centered")))
+
+
+def top_movies_per_genre(lines: DataFrame, pairs: DataFrame, k: int = 10, min_ratings: int = 10) -> DataFrame:
+    """(genre, rank, movie_id, avg_rating, rating_count): each genre's best-rated movies.
+
+    A movie's mean is over its lines with a number other than 0; movies with
+    fewer than ``min_ratings`` such lines are left out. Ranked by mean
+    descending, then count descending, then movie id. Per-movie means are a
+    partial aggregation; the top ``k`` per genre is a window group limit, so
+    each map task keeps at most ``k`` rows of a genre before the shuffle.
+    """
+    usable = lines.where(counts_for_genres(F.col("rating"), F.col("movie_id")))
+    per_movie = (usable.groupBy("movie_id")
+                 .agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("rating_count"))
+                 .where(F.col("rating_count") >= min_ratings))
+    in_genre = per_movie.join(bounded_broadcast(pairs), "movie_id", "inner")
+    order = [F.col("avg_rating").desc(), F.col("rating_count").desc(), F.col("movie_id")]
+    return top_per_group(in_genre, ["genre"], order, k).select(
+        "genre", F.col("rank").cast("int").alias("rank"), "movie_id", "avg_rating",
+        F.col("rating_count").cast("bigint").alias("rating_count"))

@@ -104,6 +104,12 @@ def rating_genre_centered(spark: SparkSession, table_dir: str) -> DataFrame:
     return G.rating_genre_centered(G.rating_genre_matrix(lines, pairs, vocab), P.genre_avg(lines, pairs))
 
 
+def genre_top_movies(spark: SparkSession, table_dir: str, k: int = 10, min_ratings: int = 10) -> DataFrame:
+    """Per genre, the ``k`` movies with the highest mean rating among those with enough ratings."""
+    _, lines, pairs = _inputs(spark, table_dir)
+    return G.top_movies_per_genre(lines, pairs, k, min_ratings)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating what the jobs
 # above return; the tests compare each job with its statement.
 
@@ -174,3 +180,14 @@ SELECT w.line_no, v.genre,
        w.rating * (CASE WHEN EXISTS (SELECT 1 FROM pairs p WHERE p.movie_id = w.movieID AND p.genre = v.genre)
                         THEN 1.0 ELSE 0.0 END) - g.global_avg AS centered
 FROM wide w CROSS JOIN vocab v JOIN genre_means g ON g.genre = v.genre"""
+
+GENRE_TOP_MOVIES_SQL = """WITH pairs AS (SELECT DISTINCT movieID AS movie_id, genre FROM movie_genres
+               WHERE movieID IS NOT NULL AND genre IS NOT NULL),
+  per_movie AS (SELECT movieID AS movie_id, AVG(rating) AS avg_rating, COUNT(*) AS rating_count FROM rated_movies
+                WHERE movieID IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND rating <> 0
+                GROUP BY movieID HAVING COUNT(*) >= 10),
+  ranked AS (SELECT p.genre, m.movie_id, m.avg_rating, m.rating_count,
+                    row_number() OVER (PARTITION BY p.genre
+                                       ORDER BY m.avg_rating DESC, m.rating_count DESC, m.movie_id) AS rank
+             FROM per_movie m JOIN pairs p USING (movie_id))
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, avg_rating, rating_count FROM ranked WHERE rank <= 10"""

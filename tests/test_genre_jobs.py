@@ -20,6 +20,7 @@ CASES = [
     ("join_genres_list", J.JOIN_GENRES_LIST_SQL),
     ("rating_genre_matrix", J.RATING_GENRE_MATRIX_SQL),
     ("rating_genre_centered", J.RATING_GENRE_CENTERED_SQL),
+    ("genre_top_movies", J.GENRE_TOP_MOVIES_SQL),
 ]
 
 
