@@ -95,3 +95,40 @@ def running_totals(df: DataFrame, order: list, columns: list[str], suffix: str =
         off = F.create_map(*offsets[c])[F.col("_pid")] if offsets[c] else F.lit(0)
         out = out.withColumn(c + suffix, F.col(f"_l{c}") + F.coalesce(off, F.lit(0)))
     return out.drop("_pid", *[f"_l{c}" for c in columns])
+
+
+def order_statistics(df: DataFrame, col: str, ranks: list[int], buckets: int = 4096,
+                     max_collect: int = 100_000) -> dict[int, object]:
+    """Exact k-th smallest non-null values of a numeric column, for 0-based ``ranks``.
+
+    Histogram narrowing: count values per bucket of the current range (one
+    pass over one column, ``buckets`` rows to the driver), keep the bucket
+    that holds the wanted rank, and repeat until at most ``max_collect``
+    values remain, which are then taken in order. A range holding a single
+    repeated value ends at once, so hot values cost nothing extra.
+    """
+    vals = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    return {k: _kth(vals, k, buckets, max_collect) for k in sorted(set(ranks))}
+
+
+def _kth(vals: DataFrame, k: int, buckets: int, max_collect: int):
+    sub, below = vals, 0
+    while True:
+        stats = sub.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
+        n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+        if k < below or k >= below + n:
+            raise IndexError(f"rank {k} outside the {below + n} values")
+        if lo == hi:
+            return lo
+        if n <= max_collect:
+            return sub.orderBy("_v").limit(k - below + 1).collect()[-1]["_v"]
+        width = (float(hi) - float(lo)) / buckets
+        bucket = F.least(F.floor((F.col("_v").cast("double") - F.lit(float(lo))) / F.lit(width)),
+                         F.lit(buckets - 1)).cast("int")
+        counts = sorted((r["b"], r["n"]) for r in sub.groupBy(bucket.alias("b")).agg(
+            F.count(F.lit(1)).alias("n")).collect())
+        for b, c in counts:
+            if k < below + c:
+                sub = sub.where(bucket == F.lit(b))
+                break
+            below += c
