@@ -51,7 +51,15 @@ def edited_graph(spark: SparkSession, table_dir: str, actions: list[str] | None
 
 
 def _documents(spark: SparkSession, table_dir: str, actions: list[str] | None) -> DataFrame:
-    return GE.graph_documents(edited_graph(spark, table_dir, actions))
+    """The written documents of both sides as (kind, id, linked), read back from the store."""
+    tag = "all" if actions is None else "-".join(actions)
+    store = Store.for_job(spark, f"like_edits-{tag}", table_dir)
+    edited_graph(spark, table_dir, actions, store)
+    users = store.read("user_documents").select(F.lit("user").alias("kind"), F.col("user_id").alias("id"),
+                                                F.col("liked_movies").alias("linked"))
+    movies = store.read("movie_documents").select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"),
+                                                  F.col("liked_by").alias("linked"))
+    return users.unionByName(movies)
 
 
 def apply_like_edits(spark: SparkSession, table_dir: str) -> DataFrame:
