@@ -133,3 +133,8 @@ def read_ratings_tsv(spark: SparkSession, path: str) -> DataFrame:
 def read_genres_tsv(spark: SparkSession, path: str) -> DataFrame:
     """A tab-separated genre file with a header, as the ``movie_genres`` table."""
     return spark.read.schema(MOVIE_GENRES).option("sep", "\t").option("header", True).csv(path)
+
+
+def read_json_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """JSON-lines records as the table ``name``: declared types, absent keys NULL, extra keys ignored."""
+    return spark.read.schema(SCHEMAS[name]).json(path)

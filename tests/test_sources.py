@@ -20,3 +20,15 @@ def test_ratings_tsv_numbers_lines_in_file_order(spark, scratch):
         f.write("movieID\tgenre\n1\tAdventure\n1\tComedy\n")
     assert sorted(tuple(r) for r in read_genres_tsv(spark, f"{scratch}/g.tsv").collect()) == [
         (1, "Adventure"), (1, "Comedy")]
+
+
+def test_json_records_absent_keys_are_null(spark, scratch):
+    from reelspark.sources.tables import read_json_records
+    # Made-up records: one complete, one missing its rating, one with an extra key.
+    with open(f"{scratch}/r.json", "w") as f:
+        f.write('{"line_no": 1, "userID": 5, "movieID": 7, "rating": 4.5}\n'
+                '{"line_no": 2, "userID": 6, "movieID": 8}\n'
+                '{"line_no": 3, "userID": 6, "movieID": 9, "rating": 1.0, "note": "x"}\n')
+    rows = read_json_records(spark, f"{scratch}/r.json", "rated_movies").orderBy("line_no").collect()
+    assert [r["rating"] for r in rows] == [4.5, None, 1.0]
+    assert rows[0]["date_year"] is None
