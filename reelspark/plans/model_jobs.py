@@ -8,8 +8,8 @@ so later jobs (scoring, lookups) reuse what earlier ones wrote.
 from __future__ import annotations
 
 import itertools
-from dataclasses import replace
 import math
+from dataclasses import replace
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -18,13 +18,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.messages import canonical_record_text, parse_patient_records, record_digest, short_id
 from reelspark.operators import evaluation as EV
 from reelspark.operators import mlp
+from reelspark.operators.requests import distinct_records, parse_requests
 from reelspark.operators.sequencing import consecutive_positions, rank_within
 from reelspark.sources.models import ModelRegistry
 from reelspark.sources.store import Store
-from reelspark.sources.tables import FEATURE_COLUMNS, LABEL_COLUMN, read_table
+from reelspark.sources.tables import FEATURE_COLUMNS, LABEL_COLUMN, read_stream_table, read_table
+from reelspark.streaming.request_streams import score_request_stream
 
 # The tuned parameter space: 3 x 2 x 2 x 2 x 2 = 48 points.
 GRID = {
@@ -233,18 +234,6 @@ def model_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
     return saved.join(again, "record_id")
 
 
-def parse_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid requests with features, digest and short id; invalid requests with text and reason)."""
-    parsed = parse_patient_records(requests.select("request_id", "received_at", "record"))
-    valid = parsed.where(F.col("_p.reason").isNull())
-    digest = record_digest(canonical_record_text(F.col("_p")))
-    valid = valid.select("request_id", digest.alias("record_digest"), *[F.col(f"_p.{c}") for c in FEATURE_COLUMNS])
-    valid = valid.withColumn("short_id", short_id(F.col("record_digest")))
-    rejected = parsed.where(F.col("_p.reason").isNotNull()).select(
-        "request_id", "received_at", F.col("record").alias("text"), F.col("_p.reason").alias("reason"))
-    return valid, rejected
-
-
 def record_hash_id(spark: SparkSession, table_dir: str) -> DataFrame:
     """Digest and short id of every valid scoring request; invalid ones are quarantined."""
     store = _store(spark, table_dir)
@@ -253,13 +242,6 @@ def record_hash_id(spark: SparkSession, table_dir: str) -> DataFrame:
     return valid.select("request_id", "record_digest", "short_id")
 
 
-def distinct_records(valid: DataFrame) -> DataFrame:
-    """One row per record digest: its smallest request id, short id and features."""
-    return valid.groupBy("record_digest").agg(
-        F.min("request_id").alias("first_request_id"), F.first("short_id").alias("short_id"),
-        *[F.min_by(c, "request_id").alias(c) for c in FEATURE_COLUMNS])
-
-
 PREDICTION_COLUMNS = ["record_digest", "short_id", "first_request_id", "p0", "p1", "model_version"]
 
 
@@ -372,8 +354,6 @@ def roc_auc_of(scored: DataFrame) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, table_dir: str, store: Store | None = None) -> DataFrame:
     """Score arriving requests once per distinct record with the deployed model (checkpointed stream)."""
-    from reelspark.sources.tables import read_stream_table
-    from reelspark.streaming.request_streams import score_request_stream
     model, version = deployed_model(spark, table_dir)
     store = store or Store.for_job(spark, "request_stream", table_dir)
     score_request_stream(read_stream_table(spark, table_dir, "patient_requests"), model, version, store)

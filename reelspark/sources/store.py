@@ -68,6 +68,12 @@ class Store:
         names = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
         return sorted(n for n in names if self.exists(n))
 
+    def folder_has(self, folder: str, prefix: str) -> bool:
+        """True when ``folder`` exists and holds an entry whose name starts with ``prefix``."""
+        path = self._Path(folder)
+        return self._fs.exists(path) and any(s.getPath().getName().startswith(prefix)
+                                             for s in self._fs.listStatus(path))
+
     # -- reads and writes --------------------------------------------------
     def read(self, table: str) -> DataFrame:
         path = self.current_path(table)

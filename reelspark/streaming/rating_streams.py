@@ -10,7 +10,7 @@ from reelspark.operators.feed import parse_feed
 from reelspark.operators.genres import genres_per_movie
 from reelspark.operators.joins import bounded_broadcast
 from reelspark.sources.store import Store
-from reelspark.streaming.feed_streams import _batch_folder, run_stream
+from reelspark.streaming.feed_streams import batch_folder, run_stream
 
 KEYED_COLUMNS = ["user_id", "movie_id", "rating", "post_id", "genres"]
 
@@ -44,8 +44,8 @@ def keep_keyed_ratings(stream: DataFrame, store: Store, name: str = "keyed_posts
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         ok, bad = parse_posts(batch)
-        latest_per_key(ok).write.mode("overwrite").parquet(_batch_folder(store, f"{name}_updates", batch_id))
-        bad.write.mode("overwrite").parquet(_batch_folder(store, f"{name}_quarantine", batch_id))
+        latest_per_key(ok).write.mode("overwrite").parquet(batch_folder(store, f"{name}_updates", batch_id))
+        bad.write.mode("overwrite").parquet(batch_folder(store, f"{name}_quarantine", batch_id))
         batch.unpersist()
 
     writer = (stream.writeStream.foreachBatch(write_batch)
@@ -88,7 +88,7 @@ def keep_profile_totals(totals: DataFrame, store: Store, name: str = "profile_to
     """Write the changed totals of each micro-batch (update mode) to its batch folder."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            _batch_folder(store, f"{name}_updates", batch_id))
+            batch_folder(store, f"{name}_updates", batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", store.table_dir(name + "_checkpoint")))
