@@ -168,3 +168,14 @@ def test_training_independent_of_partitioning(spark, sf0001):
     many = mlp.fit(records.repartition(mlp.DRIVER_SUM_PARTITIONS + 8), s)
     for (wa, ba), (wb, bb) in zip(few.weights, many.weights):
         assert np.abs(wa - wb).max() < 1e-4 and np.abs(ba - bb).max() < 1e-4
+
+
+def test_scores_do_not_depend_on_batch():
+    rng = np.random.default_rng(4)
+    model = mlp.Model(mlp.Setting(hidden=(50, 100, 50)), mlp.init_weights([8, 50, 100, 50, 2], "tanh", 1),
+                      np.zeros(8), np.ones(8))
+    x = rng.normal(size=(1037, 8))
+    whole = model.predict_p0(x)
+    for size in (1, 3, 64, 500):
+        parts = np.concatenate([model.predict_p0(x[i:i + size]) for i in range(0, len(x), size)])
+        assert np.array_equal(parts, whole)
