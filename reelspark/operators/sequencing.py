@@ -132,3 +132,48 @@ def _kth(vals: DataFrame, k: int, buckets: int, max_collect: int):
                 sub = sub.where(bucket == F.lit(b))
                 break
             below += c
+
+
+def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str,
+                       partitions: int | None = None) -> DataFrame:
+    """``df`` with ``out`` = max of ``value`` over the earlier rows (in ``order``) of the same key.
+
+    ``order`` must be unique within a key. NULL when no earlier row of the
+    key has a value. Rows are range-partitioned on (key, order), so a key
+    holding a third of all rows spans many tasks; each partition takes a
+    windowed maximum of its own rows, and a key continuing from earlier
+    partitions gets their maximum as a carry. Only the last key of each
+    partition can continue into the next one, so one row per partition
+    reaches the driver. ``partitions`` fixes the number of range partitions
+    (default: the session's shuffle partitions, adapted at run time).
+    """
+    ranged = df.repartitionByRange(partitions, key, order) if partitions else df.repartitionByRange(key, order)
+    tagged = checkpointed(ranged.withColumn("_pid", F.spark_partition_id()))
+    w = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_lmax", F.max(value).over(w))
+    bounds = sorted((r["_pid"], r["kmin"], r["kmax"]) for r in
+                    tagged.groupBy("_pid").agg(F.min(key).alias("kmin"), F.max(key).alias("kmax")).collect())
+    if len(bounds) < 2:
+        return local.withColumnRenamed("_lmax", out).drop("_pid")
+    spark = df.sparkSession
+    last_keys = spark.createDataFrame([(p, kmax) for p, _, kmax in bounds],
+                                      tagged.select("_pid", key).schema)
+    tail_max = {(r["_pid"], r[key]): r["_m"] for r in
+                tagged.join(F.broadcast(last_keys), ["_pid", key], "left_semi")
+                .groupBy("_pid", key).agg(F.max(value).alias("_m")).collect()}
+    carries, run_key, run_max = [], None, None
+    for pid, kmin, kmax in bounds:
+        continues = run_key is not None and kmin == run_key
+        if continues and run_max is not None:
+            carries.append((pid, kmin, run_max))
+        part_max = tail_max.get((pid, kmax))
+        if continues and kmax == kmin:
+            run_max = part_max if run_max is None else (run_max if part_max is None else max(run_max, part_max))
+        else:
+            run_key, run_max = kmax, part_max
+    if not carries:
+        return local.withColumnRenamed("_lmax", out).drop("_pid")
+    schema = tagged.select("_pid", key, F.col(value).alias("_carry")).schema
+    carry = F.broadcast(spark.createDataFrame(carries, schema))
+    return (local.join(carry, ["_pid", key], "left")
+            .withColumn(out, F.greatest("_lmax", "_carry")).drop("_pid", "_lmax", "_carry"))

@@ -107,3 +107,54 @@ def test_trim_positions(spark, odd_dir, scratch, start, stop):
     want = offsets[lo:hi + 1] if lo <= hi else []
     got = J.trim_feed(spark, odd_dir, start, stop, Store(spark, scratch))
     assert sorted(r[0] for r in got.select("msg_offset").collect()) == want
+
+
+def test_running_max_before_matches_replay(spark):
+    import random
+
+    from reelspark.operators.sequencing import running_max_before
+    rnd = random.Random(5)
+    # Made-up keyed values: key "hot" holds most rows, so it spans several
+    # range partitions; some values are missing.
+    rows = [("hot" if rnd.random() < 0.7 else rnd.choice("abc"), i,
+             None if rnd.random() < 0.1 else rnd.randrange(1000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = {(r["k"], r["t"]): r["m"] for r in running_max_before(df, "k", "t", "v", "m", partitions=7).collect()}
+    want, seen = {}, {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        want[(k, t)] = seen.get(k)
+        if v is not None:
+            seen[k] = v if seen.get(k) is None else max(seen[k], v)
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_late_rating_report_matches_replay(spark, request, which):
+    from collections import defaultdict
+
+    d = request.getfixturevalue(which)
+    feed = read_table(spark, d, "rating_feed")
+    valid, _ = FD.parse_feed(feed)
+    got = {(r["queue_day"], r["producer"]): (r["ratings"], r["dated"], r["late"], r["max_lag_days"])
+           for r in J.late_rating_report(spark, d, threshold_days=30.0).collect()}
+    mark, acc = {}, defaultdict(lambda: [0, 0, 0, None])
+    dates = ("date_year", "date_month", "date_day", "date_hour", "date_minute", "date_second")
+    rows = valid.withColumn("_ts", F.unix_micros(F.try_make_timestamp(
+        *[F.col(c) for c in dates[:5]], F.col("date_second").cast("decimal(8,6)"), F.lit("UTC")))).collect()
+    for r in sorted(rows, key=lambda r: (r["producer"], r["msg_offset"])):
+        a = acc[(r["enqueued_at"].date(), r["producer"])]
+        a[0] += 1
+        m, ts = mark.get(r["producer"]), r["_ts"]
+        if m is not None and ts is not None:
+            lag = max(m - ts, 0) / 86_400_000_000.0
+            a[1] += 1
+            a[2] += lag > 30.0
+            a[3] = lag if a[3] is None else max(a[3], lag)
+        if ts is not None:
+            mark[r["producer"]] = ts if m is None else max(m, ts)
+    want = {k: tuple(v) for k, v in acc.items()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:3] == want[k][:3], k
+        assert (got[k][3] is None) == (want[k][3] is None) and (
+            got[k][3] is None or abs(got[k][3] - want[k][3]) < 1e-9), k
