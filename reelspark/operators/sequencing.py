@@ -11,6 +11,7 @@ third of all rows is split over many tasks instead of sorted by one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,9 +147,16 @@ def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str
     partition can continue into the next one, so one row per partition
     reaches the driver. ``partitions`` fixes the number of range partitions
     (default: the session's shuffle partitions, adapted at run time).
+
+    The input is held (memory, then executor disk) until the range partitions
+    are checkpointed: the range bounds come from a sampling pass over the
+    input, and an expensive input such as parsed messages is then computed
+    once, not twice.
     """
-    ranged = df.repartitionByRange(partitions, key, order) if partitions else df.repartitionByRange(key, order)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = held.repartitionByRange(partitions, key, order) if partitions else held.repartitionByRange(key, order)
     tagged = checkpointed(ranged.withColumn("_pid", F.spark_partition_id()))
+    held.unpersist()
     w = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_lmax", F.max(value).over(w))
     bounds = sorted((r["_pid"], r["kmin"], r["kmax"]) for r in
