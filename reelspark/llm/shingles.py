@@ -42,17 +42,24 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, hashes
 
 
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, A-Z lower-cased, and where each text's words start.
+
+    The second array has one more entry than there are texts.
+    """
+    encoded = [(t or "").encode().translate(_LOWER) for t in texts]
+    bounds = np.concatenate(([0], np.cumsum([len(e) + 1 for e in encoded], dtype=np.int64)))
+    starts, words = _word_hashes(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8))
+    return words, np.searchsorted(starts, bounds)
+
+
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Per text the sorted distinct hashes of its five-word shingles.
 
     Letters A-Z are lower-cased. A text with fewer words has its whole word
     sequence as its one shingle; a null or blank text has none.
     """
-    encoded = [(t or "").encode().translate(_LOWER) for t in texts]
-    sizes = np.array([len(e) + 1 for e in encoded], np.int64)
-    bounds = np.concatenate(([0], np.cumsum(sizes)))
-    starts, words = _word_hashes(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8))
-    first = np.searchsorted(starts, bounds)
+    words, first = word_hashes(texts)
     n = max(0, len(words) - SHINGLE_WORDS + 1)
     rolled = np.zeros(n, np.uint64)
     for k in range(SHINGLE_WORDS):
