@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelspark.llm.common import identified, read_table, slices
@@ -36,7 +37,9 @@ from reelspark.llm.shingles import mixed
 PASSAGE = 50
 GRAM = 25
 # Bytes of text whose keys meet in one task.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
+# Characters handled at once; the arrays over them then fit a core's cache.
+SLICE = 500_000
 _SETTLED = "bucket int, settled boolean, doc_ids binary, "
 KEYS = _SETTLED + "keys binary"
 STRETCHES = _SETTLED + "starts binary, sizes binary, bytes binary"
@@ -68,15 +71,17 @@ def _runs(batch: pd.DataFrame):
     """The passages of some texts as runs with the same key in one document.
 
     Gives the joined bytes, each run's start in them, its count of passages, its
-    key, its document's place in the batch, and where each document starts.
+    key, its document's place in the batch, where each document starts, and the
+    pointers of all positions.
     """
     texts = [(t or "").encode() for t in batch["text"]]
     bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < PASSAGE:
         none = np.empty(0, np.int64)
-        return data, none, none, none.view(np.uint64), none, bounds
-    keys = _passage_keys(_pointers(data))
+        return data, none, none, none.view(np.uint64), none, bounds, none.view(np.uint64)
+    pointers = _pointers(data)
+    keys = _passage_keys(pointers)
     counts = np.maximum(np.diff(bounds) - PASSAGE + 1, 0)
     first = np.zeros(len(data) + 1, np.int64)
     np.add.at(first, bounds[:-1][counts > 0], 1)
@@ -89,7 +94,7 @@ def _runs(batch: pd.DataFrame):
     starts = np.flatnonzero(breaks)
     sizes = np.diff(np.append(starts, len(keys)))
     starts, sizes = starts[inside[starts]], sizes[inside[starts]]
-    return data, starts, sizes, keys[starts], np.searchsorted(bounds, starts, "right") - 1, bounds
+    return data, starts, sizes, keys[starts], np.searchsorted(bounds, starts, "right") - 1, bounds, pointers
 
 
 def _packed(values: np.ndarray, kind: str) -> bytes:
@@ -114,8 +119,8 @@ def _shared_keys(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _send_keys(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
-    for batch in slices(batches):
-        _, _, _, keys, place, _ = _runs(batch)
+    for batch in slices(batches, size=SLICE):
+        _, _, _, keys, place, _, _ = _runs(batch)
         # 32 bits are enough here: a chance match only costs a comparison later.
         keys, ids, shared = _shared_keys(keys & np.uint64(0xFFFFFFFF), batch["doc_id"].to_numpy(np.int64)[place])
         first = np.concatenate(([True], keys[1:] != keys[:-1])) if len(keys) else np.empty(0, bool)
@@ -141,8 +146,8 @@ def _gather_keys(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": [i for i, _ in parts], "keys": [_packed(keys[p], "<u4") for _, p in parts]})
 
 
-def _refine(data: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For passages of ``data``: whether a smaller id has the same one, and whether it stands first.
+def _refine(pointers: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For passages by position: whether a smaller id has the same one, and whether it stands first.
 
     Passages are sorted by the pointer at their start; where a bucket holds more
     than one, it is refined by the pointers ``GRAM`` bytes further on.
@@ -150,7 +155,6 @@ def _refine(data: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.n
     repeated, leads = np.zeros(len(starts), bool), np.ones(len(starts), bool)
     if not len(starts):
         return repeated, leads
-    pointers = _pointers(data)
     head = pointers[starts]
     order = np.argsort(head)
     same = head[order][1:] == head[order][:-1]
@@ -186,8 +190,8 @@ def _passages(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _send_stretches(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
-    for batch in slices(batches):
-        data, starts, counts, keys, place, bounds = _runs(batch)
+    for batch in slices(batches, size=SLICE):
+        data, starts, counts, keys, place, bounds, pointers = _runs(batch)
         wanted = np.zeros(len(starts), bool)
         edges = np.searchsorted(place, np.arange(len(batch) + 1))
         short = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
@@ -196,7 +200,7 @@ def _send_stretches(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[p
                 wanted[a:b] = np.isin(short[a:b], np.frombuffer(b"".join(shared), "<u4"))
         starts, counts, keys, place = starts[wanted], counts[wanted], keys[wanted], place[wanted]
         ids, offset = batch["doc_id"].to_numpy(np.int64)[place], starts - bounds[place]
-        repeated, leads = _refine(data, _passages(starts, counts), np.repeat(ids, counts))
+        repeated, leads = _refine(pointers, _passages(starts, counts), np.repeat(ids, counts))
         found, first, end = _ranges(offset, ids, counts, repeated)
         spread = mixed(found.view(np.uint64)) % np.uint64(buckets)
         rows = [(b, True, _packed(found[p], "<i8"), _packed(first[p], "<i8"), _packed(end[p], "<i8"), b"")
@@ -208,16 +212,16 @@ def _send_stretches(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[p
         raw = data.tobytes()
         for b, p in _by_bucket((mixed(keys) % np.uint64(buckets)).astype(np.int64)):
             pieces = b"".join([raw[s:s + n + PASSAGE - 1] for s, n in zip(starts[p].tolist(), counts[p].tolist())])
-            rows.append((b, False, _packed(ids[p], "<i8"), _packed(offset[p], "<i8"), _packed(counts[p], "<i8"), pieces))
+            rows.append((b, False, _packed(ids[p], "<i8"), _packed(offset[p], "<i8"), _packed(counts[p], "<i8"), zstandard.compress(pieces, 3)))
         yield pd.DataFrame(rows, columns=["bucket", "settled", "doc_ids", "starts", "sizes", "bytes"])
 
 
 def _gather_stretches(group: pd.DataFrame) -> pd.DataFrame:
     settled, open_ = group[group["settled"]], group[~group["settled"]]
     ids, offset, counts = (_joined(open_[c], "<i8") for c in ("doc_ids", "starts", "sizes"))
-    data = _joined(open_["bytes"], np.uint8)
+    data = np.frombuffer(b"".join(map(zstandard.decompress, open_["bytes"])), np.uint8)
     starts = np.cumsum(counts + PASSAGE - 1) - (counts + PASSAGE - 1)
-    repeated, _ = _refine(data, _passages(starts, counts), np.repeat(ids, counts))
+    repeated, _ = _refine(_pointers(data), _passages(starts, counts), np.repeat(ids, counts))
     found = _ranges(offset, ids, counts, repeated)
     ids, first, end = (np.concatenate((x, _joined(settled[c], "<i8")))
                        for x, c in zip(found, ("doc_ids", "starts", "sizes")))
@@ -227,7 +231,7 @@ def _gather_stretches(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in slices(batches):
+    for batch in slices(batches, size=SLICE):
         rows = []
         for doc_id, text, ranges in zip(batch["doc_id"], batch["text"], batch["ranges"]):
             data = (text or "").encode()
