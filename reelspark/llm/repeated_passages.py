@@ -47,13 +47,16 @@ STRETCHES = _SETTLED + "starts binary, sizes binary, bytes binary"
 
 def _pointers(data: np.ndarray) -> np.ndarray:
     """For every position the hash of the ``GRAM`` bytes from there on."""
-    padded = np.concatenate((data, np.zeros(GRAM + 8, np.uint8)))
+    padded, odd = np.concatenate((data, np.zeros(GRAM + 8, np.uint8))), np.uint64(0x9E3779B97F4A7C15)
     eight = np.lib.stride_tricks.as_strided(padded, (len(data) + GRAM, 8), (1, 1))
-    eight = np.ascontiguousarray(eight).view(np.uint64)[:, 0]
-    n, odd = len(data), np.uint64(0x9E3779B97F4A7C15)
-    out = mixed(eight[:n] + odd)
-    for at in (8, 16, GRAM - 8):
-        out = mixed(out * odd + eight[at:at + n])
+    out = np.empty(len(data), np.uint64)
+    for start in range(0, len(data), 1 << 15):  # a piece at a time stays in the cache
+        n = min(1 << 15, len(data) - start)
+        near = np.ascontiguousarray(eight[start:start + n + GRAM]).view(np.uint64)[:, 0]
+        piece = mixed(near[:n] + odd)
+        for at in (8, 16, GRAM - 8):
+            piece = mixed(piece * odd + near[at:at + n])
+        out[start:start + n] = piece
     return out
 
 
@@ -97,10 +100,14 @@ def _runs(batch: pd.DataFrame):
     return data, starts, sizes, keys[starts], np.searchsorted(bounds, starts, "right") - 1, bounds, pointers
 
 
-def _packed(values: np.ndarray, kind: str) -> bytes:
+def _plain(values: np.ndarray, kind: str) -> bytes:
     return np.ascontiguousarray(values).astype(kind).tobytes()
 
 
+def _packed(values: np.ndarray, kind: str) -> bytes:
+    return zstandard.compress(_plain(values, kind), 1)
+
+
 def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket number with the places where it stands."""
     order = np.argsort(buckets, kind="stable")
@@ -134,7 +141,7 @@ def _send_keys(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.Dat
 
 
 def _joined(column: pd.Series, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
+    return np.frombuffer(b"".join(map(zstandard.decompress, column)), kind)
 
 
 def _gather_keys(group: pd.DataFrame) -> pd.DataFrame:
@@ -143,7 +150,7 @@ def _gather_keys(group: pd.DataFrame) -> pd.DataFrame:
     ids = np.concatenate((ids[shared], _joined(settled["doc_ids"], "<i8")))
     keys = np.concatenate((keys[shared], _joined(settled["keys"], "<u4")))
     parts = list(_by_bucket(ids))
-    return pd.DataFrame({"id": [i for i, _ in parts], "keys": [_packed(keys[p], "<u4") for _, p in parts]})
+    return pd.DataFrame({"id": [i for i, _ in parts], "keys": [_plain(keys[p], "<u4") for _, p in parts]})
 
 
 def _refine(pointers: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +226,7 @@ def _send_stretches(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[p
 def _gather_stretches(group: pd.DataFrame) -> pd.DataFrame:
     settled, open_ = group[group["settled"]], group[~group["settled"]]
     ids, offset, counts = (_joined(open_[c], "<i8") for c in ("doc_ids", "starts", "sizes"))
-    data = np.frombuffer(b"".join(map(zstandard.decompress, open_["bytes"])), np.uint8)
+    data = _joined(open_["bytes"], np.uint8)
     starts = np.cumsum(counts + PASSAGE - 1) - (counts + PASSAGE - 1)
     repeated, _ = _refine(_pointers(data), _passages(starts, counts), np.repeat(ids, counts))
     found = _ranges(offset, ids, counts, repeated)
@@ -227,7 +234,7 @@ def _gather_stretches(group: pd.DataFrame) -> pd.DataFrame:
                        for x, c in zip(found, ("doc_ids", "starts", "sizes")))
     parts = list(_by_bucket(ids))
     return pd.DataFrame({"id": [i for i, _ in parts],
-                         "ranges": [_packed(np.stack((first[p], end[p]), 1), "<i8") for _, p in parts]})
+                         "ranges": [_plain(np.stack((first[p], end[p]), 1), "<i8") for _, p in parts]})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
