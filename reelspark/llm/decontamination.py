@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelspark.llm.common import read_table, saved, with_row, word_array
 
-# 1: the word counts; 0: it may differ.
-MASKS = ("11011011", "11100111")
+# Each mask is three pairs of words, by where they start in a window of
+# ``SPAN`` words: 11011011 and 11001111, where words under a 0 may differ.
+MASKS = ((0, 3, 6), (0, 4, 6))
+SPAN = 8
 MIN_OVERLAP = 0.75
 # Benchmark seeds up to this number are sent to every executor (about 100 bytes
 # each with the item's words shared by reference); more are joined by shuffle.
@@ -30,20 +32,25 @@ def _plain_words(text: Column) -> Column:
     return word_array(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), IGNORED, ""))
 
 
-def _seeds(words: Column) -> Column:
-    """The hashes of all masked windows: (mask, position, hash) in one array."""
-    def windows(mask: str) -> Column:
-        marked = [k for k, bit in enumerate(mask) if bit == "1"]
-        hashes = F.transform(words, lambda w, i: F.struct(
-            i.alias("at"), F.xxhash64(F.lit(mask), *[F.get(words, i + k) for k in marked]).alias("seed")))
-        return F.slice(hashes, 1, F.greatest(F.size(words) - len(mask) + 1, F.lit(0)))
-    return F.concat(*map(windows, MASKS))
+def _pairs(words: Column) -> Column:
+    """A hash for each two neighbouring words; the masks are built from these."""
+    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+
+
+def _seeds(pairs: Column) -> Column:
+    """All masked windows as (at, seed), in one array."""
+    def windows(number: int) -> Column:
+        hashes = F.transform(pairs, lambda p, i: F.struct(i.alias("at"), F.xxhash64(
+            F.lit(number), p, *[F.get(pairs, i + at) for at in MASKS[number][1:]]).alias("seed")))
+        return F.slice(hashes, 1, F.greatest(F.size(pairs) - SPAN + 1, F.lit(0)))
+    return F.concat(*map(windows, range(len(MASKS))))
 
 
 def _item_seeds(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", _plain_words(F.col("text")).alias("item")).filter(F.size("item") > 0)
     items = items.dropDuplicates(["item_id", "item"])
-    return items.select("item_id", "item", F.explode(_seeds(F.col("item"))).alias("s")).select(
+    items = items.withColumn("pairs", _pairs(F.col("item")))
+    return items.select("item_id", "item", F.explode(_seeds(F.col("pairs"))).alias("s")).select(
         "item_id", "item", F.col("s.seed").alias("seed"), F.col("s.at").alias("item_at"))
 
 
@@ -63,7 +70,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if items.count() <= MAX_BROADCAST_SEEDS:
         items = F.broadcast(items)
     frame = docs.select("doc_id", _plain_words(F.col("text")).alias("words"))
-    frame = frame.select("doc_id", "words", F.explode(_seeds(F.col("words"))).alias("s"))
+    frame = frame.withColumn("pairs", _pairs(F.col("words")))
+    frame = frame.select("doc_id", "words", F.explode(_seeds(F.col("pairs"))).alias("s"))
     hits = frame.join(items, frame["s.seed"] == items["seed"]).select(
         "doc_id", "item_id", "item", "words", (F.col("s.at") - F.col("item_at")).alias("at"))
     hits = hits.withColumn("overlap", _agreement(F.col("words"), F.col("item"), F.col("at")))
