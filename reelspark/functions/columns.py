@@ -49,5 +49,5 @@ def safe_mean(total: Column, count: Column) -> Column:
 def utc_timestamp(year: Column, month: Column, day: Column,
                   hour: Column, minute: Column, second: Column) -> Column:
     """Timestamp from six date fields, NULL when they are NULL or invalid."""
-    return F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"),
+    return F.try_make_timestamp(year, month, day, hour, minute, second.try_cast("decimal(8,6)"),
                                 F.lit("UTC"))

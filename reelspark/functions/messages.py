@@ -42,6 +42,16 @@ def _settled(df: DataFrame, keep: list[str], parsed: Column, out: str) -> DataFr
     return df.select(*keep, F.explode(F.array(parsed)).alias(out))
 
 
+def _with_object(df: DataFrame, keep: list[str], col: str, kind: str, out: str) -> DataFrame:
+    """``df`` with the JSON text of ``col`` parsed as one object of type ``kind``.
+
+    The text is read as the only element of an array, so that anything after
+    the object makes the whole text invalid (NULL).
+    """
+    listed = _staged(df, keep, F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), f"array<{kind}>").alias("_all"))
+    return _staged(listed, keep, F.when(F.size("_all") == 1, F.get("_all", F.lit(0))).alias(out))
+
+
 def parse_feed_messages(df: DataFrame, col: str = "message", out: str = "_p") -> DataFrame:
     """``df`` plus struct ``out`` for a queue message ``{"<row number>": {userID, movieID, rating, ...}}``.
 
@@ -52,7 +62,7 @@ def parse_feed_messages(df: DataFrame, col: str = "message", out: str = "_p") ->
     Works on batch and streaming DataFrames alike.
     """
     keep = df.columns
-    env = _staged(df, keep, F.from_json(F.col(col), "map<string,string>").alias("_env"))
+    env = _with_object(df, keep, col, "map<string,string>", "_env")
     parts = _staged(env, keep, F.col("_env").isNull().alias("_no_env"), F.size("_env").alias("_n"),
                     F.element_at(F.map_keys("_env"), 1).alias("_key"),
                     F.element_at(F.map_values("_env"), 1).alias("_text"))
@@ -102,15 +112,14 @@ def parse_patient_records(df: DataFrame, col: str = "record", out: str = "_p") -
     numbers; the six integer features must be whole (41.0 counts as 41).
     """
     keep = df.columns
-    parsed = _staged(df, keep, F.from_json(F.col(col), ", ".join(f"{c} double" for c in FEATURE_COLUMNS)).alias("_j"),
-                     F.startswith(F.ltrim(F.col(col)), F.lit("{")).alias("_obj"))
+    parsed = _with_object(df, keep, col, f"struct<{','.join(f'{c}:double' for c in FEATURE_COLUMNS)}>", "_j")
     j = F.col("_j")
-    reason = F.when(j.isNull() | ~F.col("_obj"), F.lit("invalid_json"))
+    reason = F.when(j.isNull(), F.lit("invalid_json"))
     for c in FEATURE_COLUMNS:
         reason = reason.when(~is_number(j[c]), F.lit(f"missing_{c}"))
     for c in INTEGER_FEATURES:
         reason = reason.when(j[c] != F.floor(j[c]), F.lit(f"not_integer_{c}"))
-    values = [(j[c].cast("int") if c in INTEGER_FEATURES else j[c]).alias(c) for c in FEATURE_COLUMNS]
+    values = [(j[c].try_cast("long") if c in INTEGER_FEATURES else j[c]).alias(c) for c in FEATURE_COLUMNS]
     return _settled(parsed, keep, F.struct(*values, reason.alias("reason")), out)
 
 

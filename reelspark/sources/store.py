@@ -42,7 +42,8 @@ class Store:
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _versions(self, table: str) -> list[int]:
+    def _versions(self, table: str, unfinished: bool = False) -> list[int]:
+        """Snapshot numbers in order, with those of failed writes if asked for."""
         path = self._Path(self.table_dir(table))
         if not self._fs.exists(path):
             return []
@@ -50,7 +51,7 @@ class Store:
         for status in self._fs.listStatus(path):
             name = status.getPath().getName()
             if name.startswith("v") and name[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                if unfinished or self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
                     out.append(int(name[1:]))
         return sorted(out)
 
@@ -88,7 +89,7 @@ class Store:
         ``cluster_by`` range-partitions and sorts the rows so that Parquet
         min/max statistics let id lookups skip most files.
         """
-        versions = self._versions(table)
+        versions = self._versions(table, unfinished=True)
         path = f"{self.table_dir(table)}/v{(versions[-1] + 1 if versions else 1):06d}"
         out = df
         if cluster_by:

@@ -92,14 +92,18 @@ def read_stream_table(spark: SparkSession, table_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table of ``table_dir`` as a file stream.
 
-    Only files named like the table are picked up, so the other tables of
-    the folder are ignored.
+    A table stored as a folder is streamed from that folder, part files added
+    later included. For a single file the stream watches ``table_dir`` and picks
+    up only the file named like the table.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(table_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(table_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir)
 
 
 def _numbered_text_rows(df: DataFrame, name: str) -> DataFrame:

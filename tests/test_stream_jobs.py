@@ -158,3 +158,37 @@ def test_late_rating_report_matches_replay(spark, request, which):
         assert got[k][:3] == want[k][:3], k
         assert (got[k][3] is None) == (want[k][3] is None) and (
             got[k][3] is None or abs(got[k][3] - want[k][3]) < 1e-9), k
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    """Part files, one of which arrives later, give the same rows as the batch read."""
+    from reelspark.sources.store import Store
+    from reelspark.sources.tables import read_stream_table, read_table
+    from reelspark.streaming import feed_streams
+
+    feed = read_table(spark, sf0001, "rating_feed")
+    folder, store = f"{scratch}/rating_feed.parquet", Store(spark, f"{scratch}/store")
+    feed.filter("msg_offset % 3 > 0").repartition(3).write.parquet(folder)
+    feed_streams.fan_out(read_stream_table(spark, scratch, "rating_feed"), store)
+    feed.filter("msg_offset % 3 = 0").write.mode("append").parquet(folder)
+    feed_streams.fan_out(read_stream_table(spark, scratch, "rating_feed"), store)
+    got = spark.read.parquet(store.table_dir("fan_out"))
+    assert got.count() == feed.count() == got.select("msg_offset").distinct().count()
+    assert got.select("consumer").distinct().count() == 2
+
+
+def test_odd_requests_do_not_stop_the_job(spark):
+    """Made-up requests: NaN is invalid, large whole numbers are valid, trailing text is not JSON."""
+    from reelspark.functions.messages import parse_feed_messages, parse_patient_records
+
+    def record(glucose):
+        return ('{"Pregnancies": 1, "Glucose": %s, "BloodPressure": 70, "SkinThickness": 20, "Insulin": 0, '
+                '"BMI": 30.5, "DiabetesPedigreeFunction": 0.2, "Age": 40}' % glucose)
+
+    texts = [record("NaN"), record("1e12"), record("3000000000"), record("90"), record("90") + " more", None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, record string")
+    found = {r["i"]: r["_p"] for r in parse_patient_records(frame).collect()}
+    assert [found[i]["reason"] is None for i in range(6)] == [False, True, True, True, False, False]
+    assert (found[1]["Glucose"], found[2]["Glucose"]) == (10**12, 3 * 10**9)
+    feed = spark.createDataFrame([('{"1": {"userID": 1, "movieID": 2, "rating": 3}} trailing',)], "message string")
+    assert parse_feed_messages(feed).first()["_p"]["reason"] == "invalid_json"
