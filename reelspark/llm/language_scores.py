@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelspark.llm.common import read_table, saved, slices
 from reelspark.llm.shingles import word_hashes
-from reelspark.llm.word_pieces import WordEncoder, tokenizer_file
+from reelspark.llm.word_pieces import WordEncoder, tokenizer_file, word_encoder
 
 VOCABULARY = 49408
 END_PIECE = VOCABULARY - 1
@@ -58,7 +58,7 @@ def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def _count(tokenizer: str):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Counts of words, and of subword ids as kind 1."""
-        encoder, pieces = WordEncoder(tokenizer), np.zeros(VOCABULARY, np.int64)
+        encoder, pieces = word_encoder(tokenizer), np.zeros(VOCABULARY, np.int64)
         for batch in slices(batches, size=16_000_000):
             texts = batch["text"].tolist()
             pieces += np.bincount(_pieces(encoder, texts)[0], minlength=VOCABULARY)
@@ -146,7 +146,7 @@ def token_classes(counts: np.ndarray, sample: np.ndarray) -> np.ndarray:
 
 def fit_attention(counts: np.ndarray, texts: list[str | None], tokenizer: str):
     """The model, each id's class, and each id's log probability within its class."""
-    ids, _ = _pieces(WordEncoder(tokenizer), texts)
+    ids, _ = _pieces(word_encoder(tokenizer), texts)
     classes = token_classes(counts, ids)
     smooth = counts + SMOOTHING
     within = np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
@@ -207,7 +207,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
     divisor = total + SMOOTHING * (distinct + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, fitted = WordEncoder(tokenizer), AttentionModel()
+        encoder, fitted = word_encoder(tokenizer), AttentionModel()
         fitted.w = weights
         logs = np.append(np.log10((known_n + SMOOTHING) / divisor), 0.0)
         for batch in slices(batches):

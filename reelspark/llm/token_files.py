@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reelspark.llm.common import identified, read_table, slices
-from reelspark.llm.word_pieces import WordEncoder, tokenizer_file
+from reelspark.llm.word_pieces import tokenizer_file, word_encoder
 from reelspark.session import run_root
 
 END_ID = 1
@@ -72,7 +72,7 @@ def token_at(block, index: int) -> int:
 
 
 def _encode(batches: Iterator[pd.DataFrame], tokenizer: str) -> Iterator[pd.DataFrame]:
-    encoder = WordEncoder(tokenizer)
+    encoder = word_encoder(tokenizer)
     for block, batch in enumerate(slices(batches)):
         ids, starts = encoder.encode(batch["text"].tolist())
         ids = np.insert(ids, starts[1:], END_ID)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -32,7 +33,7 @@ class WordEncoder:
         self._starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         ids = [e.ids for e in encoded]
         self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
         self._ids = np.concatenate((self._ids, np.array([i for x in ids for i in x], np.uint32)))
@@ -54,3 +55,9 @@ class WordEncoder:
         ends = np.concatenate(([0], np.cumsum(sizes)))
         source = np.repeat(self._starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])
         return self._ids[source], ends[counts]
+
+
+@functools.cache
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The process's encoder for a tokenizer file; later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer)
