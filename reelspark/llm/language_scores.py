@@ -69,6 +69,11 @@ def _count(tokenizer: str):
     return count
 
 
+def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` as one product over all windows."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+
+
 class AttentionModel:
     """One causal self-attention layer over token classes, with its training step."""
 
@@ -86,20 +91,22 @@ class AttentionModel:
         w, n = self.w, classes.shape[1]
         x = w["embed"][classes] + w["place"][WINDOW - n:]
         late = x[:, n - scored:]
-        q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
+        q, k, v = _times(late, w["q"]), _times(x, w["k"]), _times(x, w["v"])
         a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5)
         a += np.triu(np.full((scored, n), -1e9, np.float32), n - scored + 1)
         a = np.exp(a - a.max(2, keepdims=True))
         a /= a.sum(2, keepdims=True)
         mixed = a @ v
-        return mixed @ w["out"] + late @ w["skip"] + w["bias"], (x, q, k, v, a, mixed)
+        logits = _times(np.concatenate((mixed, late), 2), np.concatenate((w["out"], w["skip"])))
+        logits += w["bias"]
+        return logits, (x, q, k, v, a, mixed)
 
     def log_probabilities(self, classes: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target class; targets follow the last places."""
         logits, _ = self._attend(classes, targets.shape[1])
         logits -= logits.max(2, keepdims=True)
         right = np.take_along_axis(logits, targets[:, :, None], 2)[:, :, 0]
-        return right - np.log(np.exp(logits).sum(2))
+        return right - np.log(np.exp(logits, out=logits).sum(2))
 
     def learn(self, classes: np.ndarray, targets: np.ndarray) -> None:
         """One Adam step on full windows."""
@@ -177,7 +184,7 @@ def attention_scores(model: AttentionModel, classes: np.ndarray, within: np.ndar
     limit = starts[text + 1]
     for head in (True, False):
         chosen = np.flatnonzero(first == head)
-        for part in np.array_split(chosen, max(1, len(chosen) // 4096)):
+        for part in np.array_split(chosen, max(1, len(chosen) // 128)):
             scored = at[part][:, None] + np.arange(half)
             real = scored < limit[part][:, None]
             scored = np.minimum(scored, len(ids) - 1)
