@@ -67,3 +67,14 @@ def slices(batches: Iterator[pd.DataFrame], column: str = "text", size: int = 4_
 def identified(docs: DataFrame) -> DataFrame:
     """Ids and texts of the rows that have an id."""
     return docs.select("doc_id", "text").filter("doc_id is not null")
+
+
+def hashed_sample(frame: DataFrame, key: str, content: str, rows: int) -> DataFrame:
+    """The ``rows`` rows whose keys have the smallest hashes: a random sample that reruns repeat.
+
+    The hash that bounds the sample is found first, from the keys alone, so
+    each task sends on only the rows that are in the sample.
+    """
+    hashed = frame.withColumn("sample_hash", F.xxhash64(key))
+    bound = hashed.select("sample_hash").orderBy("sample_hash").limit(rows).agg(F.max("sample_hash")).first()[0]
+    return hashed.filter(F.col("sample_hash") <= bound).orderBy("sample_hash", content).limit(rows)

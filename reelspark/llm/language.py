@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelspark.llm.common import read_table, slices
+from reelspark.llm.common import hashed_sample, read_table, slices
 from reelspark.llm.shingles import mixed
 
 ORDERS = (1, 2, 3, 4)
@@ -129,9 +129,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     known = counts[counts["bucket"] >= 0]
     idf = np.full(1 << BUCKET_BITS, np.log(1.0 + total))
     idf[known["bucket"]] = np.log((1 + total) / (1 + known["documents"])) + 0.1
-    # The documents with the smallest hashes: a random sample that reruns repeat.
-    sample = labelled.select("lang", "text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(
-        FIT_DOCUMENTS).toPandas()
+    sample = hashed_sample(labelled.select("doc_id", "lang", "text"), "doc_id", "text", FIT_DOCUMENTS).toPandas()
     languages = sorted(sample["lang"].unique())
     model = LanguageModel(languages, idf)
     rows = [(model.vector(buckets), languages.index(y)) for t, y in zip(sample["text"], sample["lang"])

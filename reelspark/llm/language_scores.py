@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelspark.llm.common import read_table, saved, slices
+from reelspark.llm.common import hashed_sample, read_table, saved, slices
 from reelspark.llm.shingles import word_hashes
 from reelspark.llm.word_pieces import WordEncoder, tokenizer_file, word_encoder
 
@@ -204,11 +204,12 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
         "kind", "token").agg(F.sum("n").alias("n")), "token-counts")
     words = counts.filter("kind = 0").select("token", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).toPandas().sort_values("token")
+    # Written first: collecting the limit itself would send that many words of every task to the driver.
+    common = saved(words.orderBy(F.desc("n"), "token").limit(COMMON_WORDS), "common-words").toPandas().sort_values("token")
     pieces = counts.filter("kind = 1").toPandas()  # one row for each id of the vocabulary at most
     piece_counts = np.zeros(VOCABULARY, np.int64)
     piece_counts[pieces["token"]] = pieces["n"]
-    sample = training.select("text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(FIT_DOCUMENTS)
+    sample = hashed_sample(training.select("doc_id", "text"), "doc_id", "text", FIT_DOCUMENTS)
     model, classes, within = fit_attention(piece_counts, sample.toPandas()["text"].tolist(), tokenizer)
     weights, known, known_n = model.w, common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     divisor = total + SMOOTHING * (distinct + 1)

@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelspark.llm.common import read_table, slices
+from reelspark.llm.common import hashed_sample, read_table, slices
 
 FIT_PAGES = 400
 EPOCHS = 12
@@ -212,9 +212,8 @@ def label_pages(pages: list[str | None], weights: dict[str, np.ndarray]) -> list
 
 def extract_page_text(pages: DataFrame) -> DataFrame:
     """Per page (page_id, url, text, n_chars)."""
-    # The pages with the smallest hashes: a random sample that reruns repeat.
-    sample = pages.select("html", F.xxhash64("page_id").alias("h")).filter("html is not null").orderBy(
-        "h", "html").limit(FIT_PAGES).toPandas()
+    sample = hashed_sample(pages.select("page_id", "html").filter("html is not null"), "page_id", "html",
+                           FIT_PAGES).toPandas()
     weights = fit_labeller(sample["html"].tolist())
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,9 +12,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelspark.llm import (decontamination, language, language_scores, mixing, near_duplicates, page_text,
                            personal_data, quality, repeated_passages, token_files)
+from reelspark.llm.common import hashed_sample
 from reelspark.llm.word_pieces import WordEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, row string"
@@ -193,3 +195,13 @@ def test_scores_match_each_token_alone(docs):
     repeated_passages.without_repeats, near_duplicates.near_duplicate_groups, personal_data.find_personal_data])
 def test_empty_table(job, empty):
     assert job(empty).count() == 0
+
+
+def test_hashed_sample_is_the_rows_with_the_smallest_hashes(spark):
+    rows = [(i % 50 if i % 7 else None, f"text {i}") for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    every = frame.select("text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").collect()
+    found = hashed_sample(frame, "doc_id", "text", 30).collect()
+    assert [r["text"] for r in found] == [r["text"] for r in every[:30]]
+    assert hashed_sample(frame, "doc_id", "text", 1000).count() == 200
+    assert hashed_sample(frame.filter("false"), "doc_id", "text", 30).isEmpty()
