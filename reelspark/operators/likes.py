@@ -49,13 +49,13 @@ def user_centered_rating(lines: DataFrame) -> DataFrame:
 def user_movie_scores(lines: DataFrame) -> DataFrame:
     """Sparse user x movie matrix: pair mean - user mean, and the pair's line count.
 
-    Pairs and user totals are both partial aggregations, so repeated lines
-    and heavy users are combined map-side before any shuffle.
+    User means come from the pair sums, so the ratings are read and shuffled
+    once; both steps combine map-side before they shuffle.
     """
     counted = counting_lines(lines).select("user_id", "movie_id", "rating")
     pairs = counted.groupBy("user_id", "movie_id").agg(
         F.sum("rating").alias("_psum"), F.count(F.lit(1)).alias("rating_count"))
-    means = counted.groupBy("user_id").agg(F.avg("rating").alias("_umean"))
+    means = pairs.groupBy("user_id").agg((F.sum("_psum") / F.sum("rating_count")).alias("_umean"))
     return (pairs.join(means, "user_id", "inner")
             .select("user_id", "movie_id",
                     (F.col("_psum") / F.col("rating_count") - F.col("_umean")).alias("score"),

@@ -3,7 +3,7 @@
 ``consecutive_positions`` numbers rows 0, 1, 2, ... in a total order: the
 rows are range-partitioned on the order (so a large table spreads over many
 tasks), numbered within each partition, and shifted by the row counts of the
-partitions before them. Only one count per partition reaches the driver.
+partitions before them. The counts, one row per partition, are broadcast to the rows.
 
 ``rank_within`` ranks rows inside groups the same way, so a group holding a
 third of all rows is split over many tasks instead of sorted by one.
@@ -19,6 +19,9 @@ from reelspark.sources.store import checkpointed
 
 _LOW_BITS = (1 << 33) - 1
 
+# Parts that a group is ranked in before the parts' first rows are ranked together.
+GROUP_SHARDS = 64
+
 
 def _order_exprs(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -35,15 +38,20 @@ def consecutive_positions(df: DataFrame, order: list, name: str = "position",
     ordered = df.repartitionByRange(*exprs).sortWithinPartitions(*exprs)
     tagged = checkpointed(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
-    counts = sorted((r["_part"], r["n"]) for r in
-                    tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for p, n in counts:
-        offsets += [F.lit(p), F.lit(running)]
-        running += n
-    offset_of = F.create_map(*offsets) if offsets else F.create_map(F.lit(0), F.lit(0))
-    position = F.lit(start) + offset_of[part] + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-    return tagged.withColumn(name, position.cast("long")).drop("_mid")
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_before"))
+    numbered = tagged.withColumn("_part", part).join(_sums_before(counts, "_part", ["_before"]), "_part")
+    position = F.lit(start) + F.col("_before") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
+    return numbered.select(*df.columns, position.cast("long").alias(name))
+
+
+def _sums_before(totals: DataFrame, part: str, columns: list[str]) -> DataFrame:
+    """Per partition number, the column sums of the partitions before it.
+
+    ``totals`` has one row per partition, so it is small enough for one
+    task and for a broadcast.
+    """
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(totals.select(part, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in columns]))
 
 
 def rank_within(df: DataFrame, group: list[str], order: list, name: str = "rank") -> DataFrame:
@@ -63,39 +71,41 @@ def rank_within(df: DataFrame, group: list[str], order: list, name: str = "rank"
 def top_per_group(df: DataFrame, group: list[str], order: list, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group in ``order``, with their 1-based rank.
 
-    Spark plans this as a window group limit: every map task keeps at most
-    ``k`` rows per group before the shuffle, so no task receives more than
-    k times the number of map tasks rows of one group.
+    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000)
+    Spark trims every map task's rows to ``k`` per group before the shuffle.
+    For larger ``k`` use ``smallest_per_group``.
     """
     w = Window.partitionBy(*group).orderBy(*_order_exprs(order))
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
+def smallest_per_group(df: DataFrame, group: list[str], value: str, k: int, name: str = "rank") -> DataFrame:
+    """The rows with the ``k`` smallest values of every group, with their 1-based rank.
+
+    Exact for any ``k``. Each group is first cut into ``GROUP_SHARDS`` parts by
+    the value's hash and trimmed to ``k`` rows a part, so no task sorts all
+    rows of a group, and the last ranking sees ``GROUP_SHARDS * k`` rows of it
+    at most.
+    """
+    parts = df.withColumn("_shard", F.pmod(F.xxhash64(value), F.lit(GROUP_SHARDS)))
+    trimmed = top_per_group(parts, [*group, "_shard"], [value], k, "_in_shard").drop("_shard", "_in_shard")
+    return top_per_group(trimmed, group, [value], k, name)
+
+
 def running_totals(df: DataFrame, order: list, columns: list[str], suffix: str = "_cum") -> DataFrame:
     """``df`` with, for each column c, ``c + suffix`` = sum of c over this row and all rows before it.
 
     Same scheme as ``consecutive_positions``: range partitions in ``order``
     (a unique order), running sums inside each partition, then the totals of
-    the partitions before added as offsets (one row per partition reaches
-    the driver).
+    the partitions before added as offsets.
     """
     exprs = _order_exprs(order)
     tagged = checkpointed(df.repartitionByRange(*exprs).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy(*exprs).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.select("*", *[F.sum(c).over(w).alias(f"_l{c}") for c in columns])
-    totals = sorted(tagged.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in columns]).collect(),
-                    key=lambda r: r["_pid"])
-    running = {c: 0 for c in columns}
-    offsets = {c: [] for c in columns}
-    for r in totals:
-        for c in columns:
-            offsets[c] += [F.lit(r["_pid"]), F.lit(running[c])]
-            running[c] += r[c] or 0
-    out = local
-    for c in columns:
-        off = F.create_map(*offsets[c])[F.col("_pid")] if offsets[c] else F.lit(0)
-        out = out.withColumn(c + suffix, F.col(f"_l{c}") + F.coalesce(off, F.lit(0)))
-    return out.drop("_pid", *[f"_l{c}" for c in columns])
+    totals = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_b{c}") for c in columns])
+    return local.join(_sums_before(totals, "_pid", [f"_b{c}" for c in columns]), "_pid").select(
+        *df.columns, *[(F.col(f"_l{c}") + F.col(f"_b{c}")).alias(c + suffix) for c in columns])
 
 
 def order_statistics(df: DataFrame, col: str, ranks: list[int], buckets: int = 4096,

@@ -158,7 +158,8 @@ def movie_neighbours(spark: SparkSession, table_dir: str, seeds: DataFrame | Non
 
 def capped_neighbours(spark: SparkSession, table_dir: str, cap: int = PS.DEFAULT_CAP) -> DataFrame:
     """The cap smallest-id neighbours of each seed user, ranked."""
-    return PS.capped_neighbours(user_neighbours(spark, table_dir), cap)
+    g = like_graph(spark, table_dir)
+    return PS.capped_neighbours(g.edges, _user_seeds(g), "user_id", cap)
 
 
 def user_preselection(spark: SparkSession, table_dir: str, seeds: DataFrame | None = None,
@@ -182,6 +183,13 @@ def preselection_json(spark: SparkSession, table_dir: str) -> DataFrame:
     return PS.preselection_json(PS.preselection(g.edges, seeds, "user_id"), g.users, seeds)
 
 
+def movie_preselection_json(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Candidate users as JSON bodies, one per seed movie of the graph."""
+    g = like_graph(spark, table_dir)
+    seeds = _movie_seeds(spark, g)
+    return PS.preselection_json(PS.preselection(g.edges, seeds, "movie_id"), g.movies, seeds, "movie_id")
+
+
 def neighbour_count_estimate(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimated neighbour count of every graph user."""
     g = like_graph(spark, table_dir)

@@ -70,8 +70,27 @@ def test_hand_computed_graph(spark):
 
 def test_cap_keeps_lowest_ids(spark):
     edges, users, _ = _hand_graph(spark)
-    capped = PS.capped_neighbour_ids(edges, users, "user_id", cap=1)
-    assert sorted(map(tuple, capped.collect())) == [(1, 2), (2, 1), (3, 2)]
+    capped = PS.capped_neighbours(edges, users, "user_id", cap=1)
+    assert sorted(map(tuple, capped.collect())) == [(1, 2, 1), (2, 1, 1), (3, 2, 1)]
+
+
+def test_cap_is_exact_with_one_dominant_movie(spark):
+    links = [(u, 1) for u in range(3000)] + [(u, 2 + u % 50) for u in range(0, 3000, 3)]
+    edges = spark.createDataFrame(links, "user_id long, movie_id long")
+    seeds = spark.createDataFrame([(0,), (7,), (2999,)], "user_id long")
+    found = {}
+    for r in PS.capped_neighbours(edges, seeds, "user_id", cap=1200).collect():
+        found.setdefault(r["seed_id"], {})[r["rank"]] = r["neighbour_id"]
+    for seed in (0, 7, 2999):
+        others = [u for u in range(3000) if u != seed][:1200]
+        assert found[seed] == dict(enumerate(others, 1))
+
+
+def test_like_edges_read_the_ratings_once(spark, sf0001):
+    edges = J.like_edges(spark, sf0001)
+    edges.collect()
+    plan = edges._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
 
 
 def test_estimates_within_bounds(spark, sf001):
@@ -103,3 +122,14 @@ def test_preselection_json_parses(spark, sf0001):
         body = json.loads(r["body"])
         assert list(body) == ["moviesFound"]
         assert body["moviesFound"] == sorted(body["moviesFound"])
+
+
+def test_movie_preselection_json_lists_users(spark, sf0001):
+    import json
+    wanted = {}
+    for r in J.movie_preselection(spark, sf0001).collect():
+        wanted.setdefault(r["seed_id"], []).append(r["user_id"])
+    rows = J.movie_preselection_json(spark, sf0001).collect()
+    assert rows and {r["movie_id"] for r in rows} >= set(wanted)
+    for r in rows:
+        assert json.loads(r["body"]) == {"usersFound": sorted(wanted.get(r["movie_id"], []))}
