@@ -15,8 +15,9 @@ passages mostly share theirs:
 3. The repeated byte ranges go back to their documents.
 
 Before both shuffles each task settles what it can among its own documents and
-sends one representative of each bucket, so the size of a group of copies does
-not decide the size of a task. Null texts are empty; texts shorter than a passage
+sends on only the smallest doc_id of each bucket, so the size of a group of copies
+does not decide the size of a task. All places of a passage in that document go on,
+since an earlier document elsewhere makes each of them a repeat. Null texts are empty; texts shorter than a passage
 stay whole. Rows that share a doc_id never count as repeats of each other. Rows
 without a doc_id are left out.
 """
@@ -153,15 +154,15 @@ def _gather_keys(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": [i for i, _ in parts], "keys": [_plain(keys[p], "<u4") for _, p in parts]})
 
 
-def _refine(pointers: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For passages by position: whether a smaller id has the same one, and whether it stands first.
+def _refine(pointers: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For passages by position: whether a smaller id has the same one.
 
     Passages are sorted by the pointer at their start; where a bucket holds more
     than one, it is refined by the pointers ``GRAM`` bytes further on.
     """
-    repeated, leads = np.zeros(len(starts), bool), np.ones(len(starts), bool)
+    repeated = np.zeros(len(starts), bool)
     if not len(starts):
-        return repeated, leads
+        return repeated
     head = pointers[starts]
     order = np.argsort(head)
     same = head[order][1:] == head[order][:-1]
@@ -172,8 +173,7 @@ def _refine(pointers: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> tuple[
         new = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
         smallest = ids[order][new][np.cumsum(new) - 1]
         repeated[order] = ids[order] > smallest
-        leads[order] = new
-    return repeated, leads
+    return repeated
 
 
 def _ranges(starts: np.ndarray, ids: np.ndarray, counts: np.ndarray, repeated: np.ndarray):
@@ -207,14 +207,14 @@ def _send_stretches(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[p
                 wanted[a:b] = np.isin(short[a:b], np.frombuffer(b"".join(shared), "<u4"))
         starts, counts, keys, place = starts[wanted], counts[wanted], keys[wanted], place[wanted]
         ids, offset = batch["doc_id"].to_numpy(np.int64)[place], starts - bounds[place]
-        repeated, leads = _refine(pointers, _passages(starts, counts), np.repeat(ids, counts))
+        repeated = _refine(pointers, _passages(starts, counts), np.repeat(ids, counts))
         found, first, end = _ranges(offset, ids, counts, repeated)
         spread = mixed(found.view(np.uint64)) % np.uint64(buckets)
         rows = [(b, True, _packed(found[p], "<i8"), _packed(first[p], "<i8"), _packed(end[p], "<i8"), b"")
                 for b, p in _by_bucket(spread.astype(np.int64))]
         if len(counts):
-            # A run goes on if it holds the first passage of any bucket here.
-            goes = np.logical_or.reduceat(leads, np.cumsum(counts) - counts)
+            # A run goes on if it holds a passage that is not settled as repeated here.
+            goes = np.logical_or.reduceat(~repeated, np.cumsum(counts) - counts)
             starts, counts, keys, ids, offset = starts[goes], counts[goes], keys[goes], ids[goes], offset[goes]
         raw = data.tobytes()
         for b, p in _by_bucket((mixed(keys) % np.uint64(buckets)).astype(np.int64)):
@@ -228,7 +228,7 @@ def _gather_stretches(group: pd.DataFrame) -> pd.DataFrame:
     ids, offset, counts = (_joined(open_[c], "<i8") for c in ("doc_ids", "starts", "sizes"))
     data = _joined(open_["bytes"], np.uint8)
     starts = np.cumsum(counts + PASSAGE - 1) - (counts + PASSAGE - 1)
-    repeated, _ = _refine(_pointers(data), _passages(starts, counts), np.repeat(ids, counts))
+    repeated = _refine(_pointers(data), _passages(starts, counts), np.repeat(ids, counts))
     found = _ranges(offset, ids, counts, repeated)
     ids, first, end = (np.concatenate((x, _joined(settled[c], "<i8")))
                        for x, c in zip(found, ("doc_ids", "starts", "sizes")))

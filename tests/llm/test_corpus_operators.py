@@ -116,6 +116,16 @@ def test_repeated_passages(docs, rows):
         assert bytes(r["kept"]) == bytes(c for c, g in zip(data, gone) if not g)
 
 
+def test_line_repeated_within_copies_is_removed_everywhere(spark):
+    """The copies are long enough to be handled apart from each other."""
+    line = prose(20, 40)[:119] + "\n"
+    text = line * 100 + prose(21, 120_000)
+    assert len(text) > repeated_passages.SLICE
+    copies = spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string")
+    found = by_id(repeated_passages.without_repeats(copies))
+    assert [(found[i]["n_removed"], found[i]["n_spans"]) for i in range(3)] == [(0, 0), (len(text), 1), (len(text), 1)]
+
+
 def test_near_duplicates(docs):
     found = by_id(near_duplicates.near_duplicate_groups(docs))
     assert [found[i]["component_id"] for i in (0, 1, 2, 3)] == [0, 0, 0, 3]
