@@ -2,9 +2,11 @@
 
 A seed is a mask over consecutive words that ignores some positions, so a
 passage with single words replaced still shares seeds with its source. Seeds of
-documents and benchmark items are joined on their hash. Around each hit the
-item is laid over the document, word by word, and the document is contaminated
-if the two agree on ``MIN_OVERLAP`` of the item's words or more.
+documents and benchmark items are joined on their hash. At each hit the item is
+laid over the document, word by word. The document is contaminated if the two
+agree on ``MIN_OVERLAP`` of the item's words or more, or of the ``NEAR`` words
+around the hit, so that a part of a long item counts too. Around the hit a word may
+stand one place off, as it does after a word that was added or left out.
 
 Case and punctuation are ignored. Items shorter than a mask are too short to tell
 from chance and match nothing. Null and empty texts hold no passage and match
@@ -22,6 +24,7 @@ from reelspark.llm.common import read_table, saved, with_row, word_array
 MASKS = ((0, 3, 6), (0, 4, 6))
 SPAN = 8
 MIN_OVERLAP = 0.75
+NEAR = 20
 # Benchmark seeds up to this number are sent to every executor (about 100 bytes
 # each with the item's words shared by reference); more are joined by shuffle.
 MAX_BROADCAST_SEEDS = 1_000_000
@@ -54,17 +57,26 @@ def _item_seeds(benchmark: DataFrame) -> DataFrame:
         "item_id", "item", F.col("s.seed").alias("seed"), F.col("s.at").alias("item_at"))
 
 
-def _agreement(words: Column, item: Column, offset: Column) -> Column:
-    """Share of an item's words that stand at the same place in the document."""
-    equal = F.filter(item, lambda w, i: F.coalesce(
-        w == F.get(words, F.when(offset + i >= 0, offset + i)), F.lit(False)))
-    return F.size(equal) / F.size(item)
+def _agreement(words: Column, item: Column, offset: Column, shifts: tuple[int, ...] = (0,)) -> Column:
+    """Share of an item's words that stand in the document at their place, or off it by one of the shifts."""
+    def stands(word: Column, i: Column) -> Column:
+        places = [offset + i + shift for shift in shifts]
+        return F.coalesce(*[F.when(word == F.get(words, F.when(at >= 0, at)), True) for at in places], F.lit(False))
+    return F.size(F.filter(item, stands)) / F.size(item)
+
+
+def _agreement_near(words: Column, item: Column, offset: Column, item_at: Column) -> Column:
+    """The same share for the ``NEAR`` words of the item around a hit."""
+    start = F.greatest(F.least(item_at - (NEAR - SPAN) // 2, F.size(item) - NEAR), F.lit(0))
+    return _agreement(words, F.slice(item, start + 1, NEAR), offset + start, (0, -1, 1))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Contaminated documents: (doc_id, item_id, at, overlap), best place per item.
 
-    ``at`` is the word position at which the item starts in the document.
+    ``at`` is the word position at which the item starts in the document, negative
+    if the document begins inside it; ``overlap`` the share of the whole item that
+    stands there.
     """
     items = saved(_item_seeds(benchmark), "benchmark-seeds")
     if items.count() <= MAX_BROADCAST_SEEDS:
@@ -73,9 +85,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     frame = frame.withColumn("pairs", _pairs(F.col("words")))
     frame = frame.select("doc_id", "words", F.explode(_seeds(F.col("pairs"))).alias("s"))
     hits = frame.join(items, frame["s.seed"] == items["seed"]).select(
-        "doc_id", "item_id", "item", "words", (F.col("s.at") - F.col("item_at")).alias("at"))
-    hits = hits.withColumn("overlap", _agreement(F.col("words"), F.col("item"), F.col("at")))
-    best = hits.filter(F.col("overlap") >= MIN_OVERLAP).groupBy("doc_id", "item_id").agg(
+        "doc_id", "item_id", "item", "words", "item_at", (F.col("s.at") - F.col("item_at")).alias("at"))
+    laid = F.col("words"), F.col("item"), F.col("at")
+    hits = hits.withColumn("overlap", _agreement(*laid))
+    found = (F.col("overlap") >= MIN_OVERLAP) | (_agreement_near(*laid, F.col("item_at")) >= MIN_OVERLAP)
+    best = hits.filter(found).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("overlap", -F.col("at"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("at"), "best.overlap")
 

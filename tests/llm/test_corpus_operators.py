@@ -147,6 +147,18 @@ def test_benchmark_passages(spark, docs):
     assert left.columns == docs.columns and left.count() == docs.count()
 
 
+def test_parts_of_benchmark_items(spark):
+    item, short = prose(60, 60).split(), prose(61, 16).split()
+    texts = [item[10:50], item[:30] + ["added"] + item[30:], item[:30] + item[31:], short[:8] + ["added"] + short[8:],
+             item[20:30], []]
+    around = [" ".join([prose(70 + i, 50), *t, prose(80 + i, 50)]) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame([*enumerate(around), (6, " ".join(item[20:]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["at"] for r in decontamination.find_passages(frame, benchmark).collect()}
+    assert found.keys() == {(0, 1), (1, 1), (2, 1), (3, 2), (6, 1)}
+    assert (found[0, 1], found[6, 1]) == (40, -20)
+
+
 def test_personal_data(docs, rows):
     r = by_id(personal_data.find_personal_data(docs))
     text = rows[9][1]
