@@ -18,7 +18,7 @@ from reelspark.llm.token_files import tokenized
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
+    """Drops documents that fail the quality rules, and the failed lines of the others."""
     return keep_good_documents(docs)
 
 

@@ -12,6 +12,8 @@ rejected. Repeated rows each get their own result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelspark.llm.common import GAP_CHARS, read_table, with_row, word_array
@@ -63,10 +65,19 @@ def _is_marks_or_menu(line: Column) -> Column:
             | (_count_of(line, SEPARATORS) > MAX_SEPARATORS_PER_WORD * words))
 
 
-def _failed_lines(lines: Column, n_marks: Column) -> Column:
-    """The lines that fail a rule; the mark rules need a text that has such marks at all."""
-    return F.when(n_marks > 0, F.filter(lines, lambda x: _is_marks_or_menu(x) | _is_boilerplate(x))
-                  ).otherwise(F.filter(lines, _is_boilerplate))
+def _lines_that(fail: bool, lines: Column, n_marks: Column) -> Column:
+    """The lines that fail a rule, or the others; the mark rules need a text that has such marks at all."""
+    def chosen(rule: Callable[[Column], Column]) -> Column:
+        return F.filter(lines, rule if fail else lambda x: ~rule(x))
+    return F.when(n_marks > 0, chosen(lambda x: _is_marks_or_menu(x) | _is_boilerplate(x))
+                  ).otherwise(chosen(_is_boilerplate))
+
+
+def _clean_text() -> Column:
+    """The text of a measured row without its failed lines; the other lines, blank ones too, stay as they are."""
+    text = F.col("row.text")
+    return F.when(F.col("lost_chars") > 0, F.array_join(
+        _lines_that(False, F.split(text, "\n"), F.col("n_marks")), "\n")).otherwise(text)
 
 
 def _window_hashes(words: Column) -> Column:
@@ -87,7 +98,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         _count_of(F.col("text"), MARKS).alias("n_marks"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _window_hashes(F.col("words")).alias("hashes"))
-    lost = F.aggregate(_failed_lines(F.col("lines"), F.col("n_marks")), F.lit(0).cast("long"),
+    lost = F.aggregate(_lines_that(True, F.col("lines"), F.col("n_marks")), F.lit(0).cast("long"),
                        lambda total, x: total + F.length(_without(x, " ")))
     # Only a text with a repeated window needs the positions of equal ones,
     # which stand next to each other once sorted.
@@ -110,20 +121,21 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
     ``n_repeat_words`` counts the words inside three-word windows that occur
     twice or more in the text; ``lost_chars`` the characters of failed lines.
+    ``clean_text`` is the text without them.
     """
     return _measured(docs.select("doc_id", "text")).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "lost_chars", "base_failed", "kept")
+        "lost_chars", "base_failed", "kept", _clean_text().alias("clean_text"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of documents that pass the rules, with all their columns unchanged."""
+    """The rows of documents that pass the rules, without the failed lines of their texts."""
     # The one-row generator keeps the filter from being pushed down, which would
     # compute the counts again inside its condition.
-    judged = _measured(docs).select("row", F.explode(F.array("kept")).alias("good"))
-    return judged.filter("good").select("row.*")
+    judged = _measured(docs).select("row", "n_marks", "lost_chars", F.explode(F.array("kept")).alias("good"))
+    return judged.filter("good").select(F.col("row").withField("text", _clean_text()).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Quality counts and verdict for every document of the folder."""
+    """Quality counts, verdict and cleaned text for every document of the folder."""
     return quality_report(read_table(spark, table_dir, "documents"))

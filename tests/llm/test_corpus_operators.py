@@ -71,6 +71,14 @@ def test_quality_counts(docs, rows):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i in found if found[i]["kept"]}
 
 
+def test_failed_lines_are_taken_out(spark):
+    good = prose(30, 60) + "\n\n  " + prose(31, 20) + "\t\n"
+    text = "Home | News | Log in\n" + good + "Accept all cookies\n"
+    frame = spark.createDataFrame([(1, text, "a"), (2, good, "b"), (3, None, "c")], "doc_id long, text string, kept string")
+    assert [tuple(r) for r in quality.keep_good_documents(frame).orderBy("doc_id").collect()] == [(1, good, "a"), (2, good, "b")]
+    assert {i: r["clean_text"] for i, r in by_id(quality.quality_report(frame)).items()} == {1: good, 2: good, 3: None}
+
+
 def test_mix_meets_targets_and_repeats(docs):
     first, again = by_id(mixing.mix_counts(docs)), by_id(mixing.mix_counts(docs.repartition(5)))
     assert first == again
