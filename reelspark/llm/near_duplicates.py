@@ -192,10 +192,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each near-duplicate group, with all their columns."""
+    """The documents with one row of each near-duplicate group, with all their columns."""
     kept = saved(near_duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
     rows = with_row(docs, doc_id=F.col("doc_id"))
-    return rows.join(kept, rows["doc_id"] == kept["kept_id"], "left_semi").select("row.*")
+    # Rows that share a chosen doc_id are copies too.
+    return rows.join(kept, rows["doc_id"] == kept["kept_id"]).dropDuplicates(["kept_id"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, table_dir: str) -> DataFrame:

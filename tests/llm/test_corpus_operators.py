@@ -141,6 +141,8 @@ def test_near_duplicates(docs):
     assert found[8]["n_shingles"] == 1
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
+    repeated = near_duplicates.without_near_duplicates(docs.union(docs.filter("doc_id in (0, 3)")))
+    assert sorted(r["doc_id"] for r in repeated.collect()) == sorted(r["doc_id"] for r in kept.collect())
 
 
 def test_benchmark_passages(spark, docs):
