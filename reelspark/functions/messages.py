@@ -82,6 +82,17 @@ def parse_feed_messages(df: DataFrame, col: str = "message", out: str = "_p") ->
     return _settled(body, keep, parsed, out)
 
 
+def parse_row_numbers(df: DataFrame, col: str = "message", out: str = "row_no") -> DataFrame:
+    """``df`` plus the row number of a queue message, NULL where it cannot be read.
+
+    It is the only key of a JSON object, in digits 0-9; what stands under it is not judged.
+    """
+    keep = df.columns
+    env = _with_object(df, keep, col, "map<string,string>", "_env")
+    key = _staged(env, keep, F.when(F.size("_env") == 1, F.element_at(F.map_keys("_env"), 1)).alias("_key"))
+    return _settled(key, keep, F.when(F.col("_key").rlike("^[0-9]+$"), F.col("_key").try_cast("long")), out)
+
+
 def parse_post_bodies(df: DataFrame, col: str = "body", out: str = "_p") -> DataFrame:
     """``df`` plus struct ``out`` of a rating API body: user_id, movie_id, rating, genres, reason.
 

@@ -46,21 +46,48 @@ def user_centered_rating(lines: DataFrame) -> DataFrame:
                     (F.col("rating") - F.col("mean_rating")).alias("centered")))
 
 
+def pair_totals(lines: DataFrame) -> DataFrame:
+    """Sum and number of the counting ratings of every (user, movie) pair."""
+    return counting_lines(lines).groupBy("user_id", "movie_id").agg(
+        F.sum("rating").alias("total"), F.count(F.lit(1)).alias("rating_count"))
+
+
+def scores_of_pairs(totals: DataFrame) -> DataFrame:
+    """Pair mean - user mean of every pair, and whether the user likes the movie."""
+    means = totals.groupBy("user_id").agg((F.sum("total") / F.sum("rating_count")).alias("_umean"))
+    pair_mean = F.col("total") / F.col("rating_count")
+    return totals.join(means, "user_id", "inner").select(
+        "user_id", "movie_id", (pair_mean - F.col("_umean")).alias("score"), "rating_count",
+        (pair_mean > F.col("_umean")).alias("_likes"))
+
+
 def user_movie_scores(lines: DataFrame) -> DataFrame:
     """Sparse user x movie matrix: pair mean - user mean, and the pair's line count.
 
     User means come from the pair sums, so the ratings are read and shuffled
     once; both steps combine map-side before they shuffle.
     """
-    counted = counting_lines(lines).select("user_id", "movie_id", "rating")
-    pairs = counted.groupBy("user_id", "movie_id").agg(
-        F.sum("rating").alias("_psum"), F.count(F.lit(1)).alias("rating_count"))
-    means = pairs.groupBy("user_id").agg((F.sum("_psum") / F.sum("rating_count")).alias("_umean"))
-    return (pairs.join(means, "user_id", "inner")
-            .select("user_id", "movie_id",
-                    (F.col("_psum") / F.col("rating_count") - F.col("_umean")).alias("score"),
-                    "rating_count",
-                    (F.col("_psum") / F.col("rating_count") > F.col("_umean")).alias("_likes")))
+    return scores_of_pairs(pair_totals(lines))
+
+
+def added_ratings(totals: DataFrame, more: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scores of the users who have ``more`` ratings, before and after these are added.
+
+    Both arguments are pair totals. No other user's scores can change.
+    """
+    users = more.select("user_id").distinct()
+    before = totals.join(users, "user_id", "left_semi")
+    after = before.unionByName(more).groupBy("user_id", "movie_id").agg(
+        F.sum("total").alias("total"), F.sum("rating_count").alias("rating_count"))
+    return scores_of_pairs(before), scores_of_pairs(after)
+
+
+def changed_likes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Likes that appeared or vanished between two states of the same users' scores."""
+    liked = before.where("_likes").select("user_id", "movie_id", F.lit(True).alias("_liked"))
+    both = after.join(liked, ["user_id", "movie_id"], "left").withColumn("_liked", F.coalesce("_liked", F.lit(False)))
+    return both.where("_likes <> _liked").select(
+        "user_id", "movie_id", F.when(F.col("_likes"), F.lit("added")).otherwise(F.lit("removed")).alias("change"), "score")
 
 
 def like_edges(scores: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from reelspark.operators import likes as L
 from reelspark.operators import preselection as PS
 from reelspark.operators.genres import rating_lines
+from reelspark.plans.stream_jobs import VALID_FEED_CTE
 from reelspark.sources.store import Store
-from reelspark.sources.tables import read_table
+from reelspark.sources.tables import read_stream_table, read_table
+from reelspark.streaming import feed_streams as FS
 
 
 class LikeGraph(NamedTuple):
@@ -44,10 +46,58 @@ def write_like_graph(store: Store, graph: LikeGraph) -> LikeGraph:
     return LikeGraph(edges, users, movies)
 
 
-def build_like_graph(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Build the graph, write its tables and documents, and return the like edges."""
-    store = Store.for_job(spark, "likes_graph", table_dir)
-    return write_like_graph(store, like_graph(spark, table_dir)).edges
+def _graph_store(spark: SparkSession, table_dir: str) -> Store:
+    return Store.for_job(spark, "likes_graph", table_dir)
+
+
+def build_like_graph(spark: SparkSession, table_dir: str, store: Store | None = None) -> DataFrame:
+    """Build the graph, write its tables and documents, and return the like edges.
+
+    The ratings are read once, for the pair totals; everything else comes from these.
+    """
+    store = store or _graph_store(spark, table_dir)
+    totals = store.write_snapshot(L.pair_totals(_lines(spark, table_dir)), "pair_totals", cluster_by=["user_id"])
+    graph = LikeGraph(L.like_edges(L.scores_of_pairs(totals)), totals.select("user_id").distinct(),
+                      totals.select("movie_id").distinct())
+    return write_like_graph(store, graph).edges
+
+
+def _stored_graph(spark: SparkSession, table_dir: str, store: Store | None = None) -> Store:
+    """The store of the last graph built, by whichever process; builds it if there is none."""
+    store = store or _graph_store(spark, table_dir)
+    if not store.exists("movie_documents"):
+        build_like_graph(spark, table_dir, store)
+    return store
+
+
+def refresh_like_graph(spark: SparkSession, table_dir: str, store: Store | None = None) -> DataFrame:
+    """Add the queue's ratings to the stored graph; returns the likes that this adds or removes.
+
+    Starts from the graph built from the ratings file. The queue is consumed as a
+    checkpointed stream, so no run counts a message twice. Scores are computed anew
+    only for users with ratings on the queue, and documents only where one of these
+    users appears. The result goes to the tables ``current_likes``,
+    ``current_user_documents`` and ``current_movie_documents``.
+    """
+    store = _stored_graph(spark, table_dir, store)
+    FS.consume_feed(read_stream_table(spark, table_dir, "rating_feed"), store, "graph_feed")
+    queued = L.pair_totals(FS.read_batches(store, "graph_feed_log"))
+    queued = store.write_snapshot(queued, "queue_pair_totals", cluster_by=["user_id"])
+    before, after = L.added_ratings(store.read("pair_totals"), queued)
+    after = store.write_snapshot(after, "refreshed_scores", cluster_by=["user_id"])
+    users, edges = after.select("user_id").distinct(), L.like_edges(after)
+
+    likes = store.write_snapshot(store.read("likes").join(users, "user_id", "left_anti").unionByName(edges),
+                                 "current_likes", cluster_by=["user_id"])
+    documents = store.read("user_documents").join(users, "user_id", "left_anti")
+    store.write_snapshot(documents.unionByName(L.user_like_lists(edges, users)), "current_user_documents",
+                         cluster_by=["user_id"])
+    movies = after.select("movie_id").distinct()
+    documents = store.read("movie_documents").join(movies, "movie_id", "left_anti")
+    store.write_snapshot(
+        documents.unionByName(L.movie_liker_lists(likes.join(movies, "movie_id", "left_semi"), movies)),
+        "current_movie_documents", cluster_by=["movie_id"])
+    return L.changed_likes(before, after)
 
 
 def _lines(spark, table_dir):
@@ -97,22 +147,22 @@ def _user_seeds_97(ids: DataFrame, col: str) -> DataFrame:
 
 def user_document(spark: SparkSession, table_dir: str, seeds: DataFrame | None = None) -> DataFrame:
     """User documents of requested ids (default: ids divisible by 97, plus -1)."""
-    g = like_graph(spark, table_dir)
+    documents = _stored_graph(spark, table_dir).read("user_documents")
     if seeds is None:
         rated = read_table(spark, table_dir, "rated_movies")
         seeds = (rated.select(F.col("userID").alias("user_id")).where(F.col("user_id") % 97 == 0)
                  .unionByName(spark.createDataFrame([(-1,)], "user_id bigint")))
-    return L.lookup_documents(L.user_like_lists(g.edges, g.users), "user_id", seeds)
+    return L.lookup_documents(documents, "user_id", seeds)
 
 
 def movie_document(spark: SparkSession, table_dir: str, seeds: DataFrame | None = None) -> DataFrame:
     """Movie documents of requested ids (default: movie 1, ids divisible by 97, and -1)."""
-    g = like_graph(spark, table_dir)
+    documents = _stored_graph(spark, table_dir).read("movie_documents")
     if seeds is None:
         rated = read_table(spark, table_dir, "rated_movies")
         seeds = (rated.select(F.col("movieID").alias("movie_id")).where(F.col("movie_id") % 97 == 0)
                  .unionByName(spark.createDataFrame([(1,), (-1,)], "movie_id bigint")))
-    return L.lookup_documents(L.movie_liker_lists(g.edges, g.movies), "movie_id", seeds)
+    return L.lookup_documents(documents, "movie_id", seeds)
 
 
 def documents_matching_any(spark: SparkSession, table_dir: str, exclude: int | None = None,
@@ -241,6 +291,18 @@ _USER_DOCS = """SELECT u.user_id,
                   []::BIGINT[]) AS liked_movies
   FROM gusers u LEFT JOIN edges e USING (user_id) GROUP BY u.user_id"""
 
+REFRESH_LIKE_GRAPH_SQL = f"""WITH {VALID_FEED_CTE}, both_sources AS (
+    SELECT userID AS user_id, movieID AS movie_id, rating, 0 AS queued FROM rated_movies
+    WHERE userID IS NOT NULL AND movieID IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+    UNION ALL SELECT user_id, movie_id, rating, 1 FROM valid_feed),
+  pairs AS (SELECT user_id, movie_id, avg(rating) AS now, avg(rating) FILTER (WHERE queued = 0) AS earlier
+            FROM both_sources GROUP BY user_id, movie_id),
+  means AS (SELECT user_id, avg(rating) AS now, avg(rating) FILTER (WHERE queued = 0) AS earlier
+            FROM both_sources GROUP BY user_id),
+  scores AS (SELECT p.user_id, p.movie_id, p.now - m.now AS score, round(p.now - m.now, 12) > 0 AS likes,
+                    COALESCE(round(p.earlier - m.earlier, 12) > 0, false) AS liked FROM pairs p JOIN means m USING (user_id))
+SELECT user_id, movie_id, CASE WHEN likes THEN 'added' ELSE 'removed' END AS change, score FROM scores WHERE likes <> liked"""
+
 USER_LIKE_LISTS_SQL = f"WITH {_GRAPH} {_USER_DOCS}"
 
 _MOVIE_DOCS = """SELECT m.movie_id,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import evaluation as EV
 from reelspark.operators import mlp
+from reelspark.operators.drift import feature_drift
 from reelspark.operators.requests import distinct_records, parse_requests
 from reelspark.operators.sequencing import consecutive_positions, rank_within
 from reelspark.sources.models import ModelRegistry
@@ -242,6 +243,12 @@ def record_hash_id(spark: SparkSession, table_dir: str) -> DataFrame:
     return valid.select("request_id", "record_digest", "short_id")
 
 
+def request_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far the features of valid scoring requests have moved from the labelled records."""
+    valid, _ = parse_requests(read_table(spark, table_dir, "patient_requests"))
+    return feature_drift(read_table(spark, table_dir, "patient_records"), valid, FEATURE_COLUMNS)
+
+
 PREDICTION_COLUMNS = ["record_digest", "short_id", "first_request_id", "p0", "p1", "model_version"]
 
 

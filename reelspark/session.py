@@ -19,6 +19,10 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Names a shared folder for the stored tables, models and stream checkpoints.
+# Processes with the same folder continue each other's work.
+STORE_SETTING = "spark.reelspark.store"
+
 _lock = threading.Lock()
 _run_roots: dict[str, str] = {}
 
@@ -58,16 +62,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_root(spark: SparkSession) -> str:
-    """A folder for the tables written by this process, under the shared folder.
+    """The folder that stored tables, models and stream checkpoints go to.
 
-    Every process gets its own folder so that one run never reads another
-    run's leftovers; jobs in the same process share it (for instance the
-    deployed model).
+    The setting ``STORE_SETTING`` names one that later processes find again. Without
+    it every process gets its own folder under the shared one, so that one run never
+    reads another run's leftovers; jobs in the same process share it.
     """
+    shared = spark.conf.get(STORE_SETTING, None)
+    if shared:
+        return shared.rstrip("/")
     base = checkpoint_dir(spark)
     with _lock:
         if base not in _run_roots:
             _run_roots[base] = base.rstrip("/") + "/reelspark-" + uuid.uuid4().hex[:12]
         return _run_roots[base]
-
-
