@@ -2,10 +2,11 @@
 
 Each source's words are laid end to end and cut into blocks of ``BLOCK_WORDS``.
 The mix is a row of output shards. Every shard draws how many of its slots go
-to each source; a source's slots walk through a pseudorandom permutation of its
-block numbers, a second round starting only when all its blocks are used; slots
-and blocks then meet on the block number. Nothing depends on how the input is
-partitioned, so a rerun gives the same mix.
+to each source. A source's blocks are put into pseudorandom order by a keyed hash,
+and its slots take them in that order, a second round starting only when all its
+blocks are used; so a block's place tells how often it is used, and no slot is
+listed. Nothing depends on how the input is partitioned, so a rerun gives the same
+mix.
 
 Weights 5, 2, 1 repeat over the sources in code point order, a null source
 last. Together the sources get ``TOTAL_SHARE`` of all words, but none more than
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from reelspark.llm.common import read_table, saved, with_row, word_count
+from reelspark.operators.sequencing import rank_within
 
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
@@ -28,8 +30,8 @@ SHARD_SLOTS = 65536
 # A source's documents are numbered in so many groups, so that a source with
 # a third of all rows is spread over the cluster.
 GROUPS = 4096
-# Primes that step through the block numbers; one of them never divides a count.
-STEPS = (1048573, 1048571)
+# Block numbers are listed in stretches, spread over the cluster first.
+STRETCH = 65536
 SEED = 7
 
 
@@ -91,16 +93,16 @@ def _block_uses(sources: DataFrame) -> DataFrame:
     size = F.least(F.lit(SHARD_SLOTS), F.col("slots") - F.col("shard") * SHARD_SLOTS)
     offset = F.pmod(F.xxhash64(F.lit(SEED), "shard"), F.lit(1 << 40)) / float(1 << 40)
     drawn = F.floor(size * F.col("high") + offset) - F.floor(size * F.col("low") + offset)
-    shards = shards.withColumn("drawn", drawn)
-    earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.withColumn("first", F.coalesce(F.sum("drawn").over(earlier), F.lit(0))).filter("drawn > 0")
-    slots = shards.select("source_no", "blocks", F.explode(F.sequence(
-        F.col("first"), F.col("first") + F.col("drawn") - 1)).alias("slot"))
-    slots = slots.filter(F.col("slot") < MAX_REPEATS * F.col("blocks"))
-    step = F.when(F.col("blocks") % STEPS[0] != 0, F.lit(STEPS[0])).otherwise(F.lit(STEPS[1]))
-    start = F.pmod(F.xxhash64(F.lit(SEED), "source_no"), F.col("blocks"))
-    block = ((F.col("slot") % F.col("blocks")) * step + start) % F.col("blocks")
-    return slots.groupBy("source_no", block.alias("block")).agg(F.count("*").alias("uses"))
+    slots = shards.groupBy("source_no", "blocks").agg(F.sum(drawn).alias("drawn")).select(
+        "source_no", "blocks", F.least("drawn", MAX_REPEATS * F.col("blocks")).alias("drawn"))
+    stretches = slots.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(STRETCH))))
+    blocks = stretches.repartition("source_no", "from").withColumn("block", F.explode(F.sequence(
+        F.col("from"), F.least(F.col("from") + STRETCH, "blocks") - 1))).drop("from")
+    ordered = rank_within(blocks.withColumn("key", F.xxhash64(F.lit(SEED), "source_no", "block")),
+                          ["source_no"], ["key", "block"], "place")
+    uses = F.floor(F.col("drawn") / F.col("blocks")) + (F.col("place") <= F.col("drawn") % F.col("blocks")).cast("long")
+    # Written, so that the planner knows its size.
+    return saved(ordered.select("source_no", "block", uses.alias("uses")).filter("uses > 0"), "blocks")
 
 
 def _used_pieces(laid_out: DataFrame, uses: DataFrame) -> DataFrame:

@@ -11,7 +11,11 @@
    for registers that agree by chance, can reach the threshold. It is then
    confirmed on the full shingle sets.
 5. Members of a band that are still apart after these links are compared with
-   each other, so a pair whose smallest member was no match is not missed.
+   each other, so a pair whose smallest member was no match is not missed. Bands of up
+   to ``PAIRED`` members list their pairs, as above. A larger one is cut into blocks of
+   about ``BLOCK`` members, and a task compares two blocks by their full sets. It returns
+   which members belong together and never a list of pairs, so thousands of texts that
+   are only roughly alike give thousands of rows.
 
 Null and blank texts have an empty set and link with nothing. Repeated rows of a
 document are one document; rows without a doc_id are left out. An empty table gives an empty result.
@@ -40,6 +44,9 @@ MIN_ESTIMATE = SIMILARITY_PERCENT / 100 - 6 * (0.75 * 0.25 / REGISTERS) ** 0.5
 # Two different sets agree on a register by chance about this often.
 CHANCE = 2.0 ** -MANTISSA_BITS / 2
 
+# Larger bands are compared in blocks, so many shingles at a time.
+PAIRED, BLOCK, COLUMNS = 16, 2048, 4096
+
 _LOW = 57  # bits of a hash below its bucket number
 _rng = np.random.default_rng(5)
 _BAND_OF = np.stack([_rng.permutation(REGISTERS)[:BAND_REGISTERS] for _ in range(BANDS)])
@@ -140,6 +147,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return common.filter(100 * F.col("common") >= SIMILARITY_PERCENT * (F.col("both") - F.col("common"))).select("a", "b")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of one set is shared by no two; the others are numbered anew.
+    number = np.cumsum(times > 1) - 1
+    owner, column = owner[times[shingle] > 1], number[shingle[times[shingle] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(number[-1]) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        common += holds @ holds.T
+    np.fill_diagonal(common, [len(x) for x in sets])
+    return common.astype(np.int64)
+
+
+def _together(members: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the members of one or two blocks as their similarities do, one per component at most."""
+    members = members.drop_duplicates("id")
+    sets = [np.frombuffer(x, np.uint64) for x in members["shingles"]]
+    common, sizes = common_shingles(sets), np.array([len(x) for x in sets])
+    _, group = np.unique(members["component"], return_inverse=True)
+    linked = 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - common)
+    linked |= group[:, None] == group
+    label, before = np.arange(len(sets)), None
+    while before is None or (label != before).any():
+        before, label = label, np.where(linked, label, len(sets)).min(axis=1)
+    ids = members["id"].to_numpy()
+    links = pd.DataFrame({"a": ids[label], "b": ids, "group": group})
+    return links[group[label] != group].drop_duplicates(["a", "group"])[["a", "b"]]
+
+
+def _links_within(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the members (band, id, component) of each band, by their full sets."""
+    blocks = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = apart.join(blocks, "band").select("band", "id", "component", own.alias("own"),
+                                              F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
+    return dealt.join(sets.withColumnRenamed("doc_id", "id"), "id").groupBy("band", "low", "high").applyInPandas(
+        _together, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document (doc_id, n_shingles, component_id, kept).
 
@@ -170,16 +223,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     # Bands whose members are still in different groups.
     placed = bands.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")
-                                       ).filter("low < high").select("band")
-    placed = saved(placed.join(apart, "band").select("band", "id", "n", "component"), "apart")
-    left = placed.select("band", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("group_a"))
-    right = placed.select("band", F.col("id").alias("b"), "n", F.col("component").alias("group_b"))
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count("*").alias("members")).filter("low < high").select("band", "members")
+    placed = saved(placed.join(apart, "band").select("band", "members", "id", "n", "component"), "apart")
+    few = placed.filter(F.col("members") <= PAIRED)
+    left = few.select("band", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("group_a"))
+    right = few.select("band", F.col("id").alias("b"), "n", F.col("component").alias("group_b"))
     across = left.join(right, "band").filter((F.col("group_a") < F.col("group_b")) & _size_allows("m", "n"))
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     across = saved(_promising(across.join(tried, ["a", "b"], "left_anti"), classes), "pairs")
-    more = saved(_confirmed(across, sets), "links")
+    within = _links_within(placed.filter(F.col("members") > PAIRED).select("band", "id", "component"), sets)
+    more = saved(_confirmed(across, sets).union(within.distinct()), "links")
     if not more.isEmpty():
         groups = smallest_reachable(links.union(more))
 

@@ -134,6 +134,50 @@ def test_line_repeated_within_copies_is_removed_everywhere(spark):
     assert [(found[i]["n_removed"], found[i]["n_spans"]) for i in range(3)] == [(0, 0), (len(text), 1), (len(text), 1)]
 
 
+def groups_of(rows: list[tuple]) -> dict:
+    """The smallest id that each text reaches over pairs of at least 75% common shingles."""
+    sets = {}
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
+        sets[doc_id] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            common = len(sets[a] & sets[b])
+            if a < b and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize("paired,block", [(16, 2048), (2, 40), (0, 2048)])
+def test_many_roughly_similar_texts(spark, monkeypatch, paired, block):
+    """Copies of one text with more and more words changed: some linked, some only through others, some not."""
+    monkeypatch.setattr(near_duplicates, "PAIRED", paired)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng, words, rows = random.Random(8), prose(20, 150).split(), []
+    for i in range(240):
+        copy = list(words)
+        for at in rng.sample(range(150), rng.randrange(0, 14)):
+            copy[at] = f"changed{rng.randrange(10 ** 9)}"
+        rows.append((500 - i, " ".join(copy)))
+    found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    expected = groups_of(rows)
+    assert len(set(expected.values())) > 10
+    assert {i: r["component_id"] for i, r in found.items()} == expected
+
+
+def test_mix_comes_near_its_targets(spark):
+    """Sources of very different sizes, with repeated and empty texts."""
+    rows = [(i, prose(i, 90), "abc"[min(2, i % 7)]) for i in range(600)] + [(600 + i, " ", None) for i in range(5)]
+    found = mixing.mix_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas().sort_values("doc_id")
+    assert (found["taken"] <= 2 * found["size"]).all() and len(found) == len(rows)
+    found["source"] = [source or "" for _, _, source in sorted(rows)]
+    by_source = found.groupby("source").agg({"target": "first", "taken": "sum"})
+    assert abs(by_source["target"].sum() / found["size"].sum() - 1.5) < 1e-6
+    assert (abs(by_source["taken"] - by_source["target"]) <= 2 * mixing.BLOCK_WORDS).all()
+
+
 def test_near_duplicates(docs):
     found = by_id(near_duplicates.near_duplicate_groups(docs))
     assert [found[i]["component_id"] for i in (0, 1, 2, 3)] == [0, 0, 0, 3]
