@@ -204,12 +204,18 @@ def retrain_classifier(spark: SparkSession, table_dir: str, seed: int = 42,
 
 
 def deployed_model(spark: SparkSession, table_dir: str) -> tuple[mlp.Model, str]:
-    """The published classifier of this input folder, retraining once if none is published."""
+    """The published classifier of this input folder.
+
+    If none is published yet, the service's own setting is fitted and published, so
+    scoring never waits for a search over settings.
+    """
     registry = _registry(spark, table_dir)
     version = registry.current(MODEL_NAME)
     if version is None:
-        retrain_classifier(spark, table_dir)
-        version = registry.current(MODEL_NAME)
+        train = split_records(spark, table_dir)[0].persist()
+        version = registry.save(mlp.fit(train, SERVICE_SETTING), MODEL_NAME)
+        registry.publish(MODEL_NAME, version)
+        train.unpersist()
     return registry.load(MODEL_NAME, version), version
 
 

@@ -179,3 +179,21 @@ def test_scores_do_not_depend_on_batch():
     for size in (1, 3, 64, 500):
         parts = np.concatenate([model.predict_p0(x[i:i + size]) for i in range(0, len(x), size)])
         assert np.array_equal(parts, whole)
+
+
+def test_swapped_model_serves_only_late_requests(spark, sf0001):
+    requests = spark.read.parquet(f"{sf0001}/patient_requests.parquet")
+    middle = np.median([r[0] for r in requests.select("request_id").collect()])
+    late = J.parse_requests(requests)[0].where(F.col("request_id") > middle)
+    found = J.model_swap(spark, sf0001).collect()
+    assert sorted(r["record_digest"] for r in found) == sorted(r[0] for r in late.select("record_digest").distinct().collect())
+    assert len({r["model_version"] for r in found}) == 1
+    assert all(abs(r["p0"] + r["p1"] - 1) < 1e-9 for r in found)
+
+
+def test_lookup_by_short_id(spark, sf0001):
+    stored = J.score_requests_incremental(spark, sf0001).collect()
+    wanted = sorted({r["short_id"] for r in stored})[::3]
+    found = J.prediction_lookup(spark, sf0001, [*wanted, 10_001])
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (r["short_id"], r["record_digest"], r["p0"]) for r in stored if r["short_id"] in wanted)

@@ -17,7 +17,9 @@ CASES = [
     ("sequence_rating_lines", J.SEQUENCE_RATING_LINES_SQL),
     ("rating_row_range", J.RATING_ROW_RANGE_SQL),
     ("first_rating_records", J.FIRST_RATING_RECORDS_SQL),
+    ("ratings_append", J.RATINGS_APPEND_SQL),
     ("ratings_upsert", J.RATINGS_UPSERT_SQL),
+    ("store_genre_averages", J.STORE_GENRE_AVERAGES_SQL),
     ("wide_table_schema", J.WIDE_TABLE_SCHEMA_SQL),
     ("ingest_ratings_file", J.INGEST_RATINGS_FILE_SQL),
 ]
@@ -92,10 +94,15 @@ def test_store_genre_averages_rerun_unchanged(spark, sf0001, scratch):
     assert order == sorted(order)
 
 
-def test_reset_lists_tables_left(spark, sf0001):
-    rows = {r["table_name"]: r["row_count"] for r in J.reset_rating_store(spark, sf0001).collect()}
-    assert rows["rating_log"] == 0 and rows["keyed_ratings"] == 0
-    assert "user_genre_avgs" not in rows
+def test_reset_empties_tables_of_others(spark, sf0001, scratch):
+    J.ratings_upsert(spark, sf0001, Store(spark, scratch))
+    J.store_genre_averages(spark, sf0001, Store(spark, scratch))
+    store = Store(spark, scratch)
+    filled = {table: store.read(table).count() for table in store.tables()}
+    assert {r["table_name"]: r["rows_removed"] for r in J.reset_store(store).collect()} == filled
+    assert len(filled) == 4 and all(store.read(table).isEmpty() for table in filled)
+    # Jobs fill the emptied tables again.
+    assert J.ratings_upsert(spark, sf0001, store).count() == filled["keyed_ratings"]
 
 
 def test_first_records_are_json(spark, sf0001):

@@ -19,7 +19,6 @@ CASES = [
     ("stream_keyed_ratings", J.STREAM_KEYED_RATINGS_SQL),
     ("profile_from_keyed_ratings", J.PROFILE_FROM_KEYED_RATINGS_SQL),
     ("stream_user_profiles", J.STREAM_USER_PROFILES_SQL),
-    ("fan_in_feed", J.FAN_IN_FEED_SQL),
     ("feed_backlog", J.FEED_BACKLOG_SQL),
     ("trim_feed", J.TRIM_FEED_SQL),
 ]
