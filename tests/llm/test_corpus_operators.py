@@ -223,6 +223,26 @@ def test_personal_data(docs, rows):
     assert r[5]["spans"] == "" and r[5]["n_email"] == 0
 
 
+def test_identifiers_are_found_by_the_company_they_keep(spark):
+    """Made-up accounts: "pat-7x" only ever follows words that no fixed pattern's match follows."""
+    handles = [f"user{k}-x" for k in range(12)]
+    texts = [f"please write to m{k}@mail.example.org today" for k in range(150)]
+    texts += [f"please write to {h} today" for h in handles] + [f"the login name {h} works" for h in handles]
+    texts += ["the login name pat-7x works", "about room 1234 we know nothing"] * 2
+    r = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert r[150]["spans"] == "email:16:23"
+    assert r[174]["spans"] == r[176]["spans"] == "email:15:21"
+    assert r[175]["spans"] == "" and r[174]["n_email"] == 0
+
+
+def test_text_with_very_many_identifiers(spark):
+    """Made-up addresses, 60,000 of them in one text."""
+    text = "".join(f"write to m{k}@x.org " for k in range(60_000))
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    spans = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(r"m[0-9]+@x[.]org", text))
+    assert row["n_email"] == 60_000 and row["spans"] == spans
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     letters = {"aa": "abcdei", "bb": "ouvwxyz"}
