@@ -19,13 +19,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of a byte string."""
+def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of a byte string."""
     solid = np.concatenate(([False], ~_IS_GAP[data], [False]))
     edges = np.flatnonzero(solid[1:] != solid[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return starts, np.empty(0, np.uint64)
+        return starts, ends, np.empty(0, np.uint64)
     # Eight bytes at a time: each 8-byte block of a word is one number.
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     hashes = mixed((ends - starts).astype(np.uint64) * _ODD)
@@ -39,7 +39,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes[live] = mixed(hashes[live] * _ODD + value)
         more = left > 8
         live, at = live[more], at[more] + 8
-    return starts, hashes
+    return starts, ends, hashes
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +49,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     encoded = [(t or "").encode().translate(_LOWER) for t in texts]
     bounds = np.concatenate(([0], np.cumsum([len(e) + 1 for e in encoded], dtype=np.int64)))
-    starts, words = _word_hashes(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8))
+    starts, _, words = hashed_words(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8))
     return words, np.searchsorted(starts, bounds)
 
 
