@@ -4,8 +4,13 @@ The attention model reads subword ids. Its output is factored: attention over th
 tokens before gives the probability of the next token's class, and counts over all
 training texts give a token's probability within its class. Frequent tokens are
 classes of their own; the others are grouped by the frequent token that they follow
-most. The attention weights are trained in numpy on a bounded sample
-(``FIT_DOCUMENTS``); all counts cover the whole corpus.
+most.
+
+The model learns from every token of every training text. The texts are dealt into
+growing parts (``SHARES``). For each part, every task trains on its own texts in numpy,
+starting from the weights so far, and Spark averages what the tasks learned, weighted
+by their tokens. An id's input vector is the sum of two rows of a small table, so that
+the weights stay small enough to average however many tasks there are.
 
 A text is scored in windows of ``WINDOW`` tokens that overlap by half. A window
 scores its second half only, the first one all, so that every token is scored once
@@ -17,7 +22,7 @@ Counts of the ``COMMON_WORDS`` most frequent words go to every task; all other
 words are looked up by a join.
 
 A null or empty text is its end token alone. Rows without a doc_id are left out,
-rows that share one are scored separately.
+rows that share one are scored separately. With nothing to learn from, the model keeps\nits starting weights; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -26,10 +31,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelspark.llm.common import hashed_sample, read_table, saved, slices
-from reelspark.llm.shingles import word_hashes
+from reelspark.llm.common import read_table, saved, slices
+from reelspark.llm.shingles import mixed, word_hashes
 from reelspark.llm.word_pieces import WordEncoder, tokenizer_file, word_encoder
 
 VOCABULARY = 49408
@@ -37,7 +43,12 @@ END_PIECE = VOCABULARY - 1
 FREQUENT = 64  # classes of one token; as many groups hold the others
 CLASSES = 2 * FREQUENT
 WIDTH, WINDOW = 16, 32
-FIT_DOCUMENTS, FIT_STEPS, FIT_BATCH = 400, 600, 64
+ROWS = 1024  # input rows of each of the two choices
+FIT_BATCH = 64
+# Sixteenths of the training texts in each part, and the step size of learning from it.
+SHARES = ((1, 0.01), (1, 0.01), (2, 0.006), (4, 0.004), (8, 0.002))
+MODEL_GROUPS = 1000  # weights are averaged in so many groups first
+LEARNED = "part int, tokens long, weights binary"
 COMMON_WORDS = 200_000
 END_WORD = 0  # stands for the hash of a text's end
 SMOOTHING = 0.1
@@ -59,7 +70,7 @@ def _count(tokenizer: str):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Counts of words, and of subword ids as kind 1."""
         encoder, pieces = word_encoder(tokenizer), np.zeros(VOCABULARY, np.int64)
-        for batch in slices(batches, size=16_000_000):
+        for batch in slices(batches):
             texts = batch["text"].tolist()
             pieces += np.bincount(_pieces(encoder, texts)[0], minlength=VOCABULARY)
             words, counts = np.unique(_words(texts)[0], return_counts=True)
@@ -74,107 +85,182 @@ def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
 
 
+def input_rows(counts: np.ndarray) -> np.ndarray:
+    """The two input rows of every subword id; the most frequent ids have a first row to themselves."""
+    rank = np.empty(VOCABULARY, np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(VOCABULARY)
+    spread, half = mixed(np.arange(1, VOCABULARY + 1, dtype=np.uint64)), ROWS // 2
+    first = np.where(rank < half, rank, half + (spread % np.uint64(half)).astype(np.int64))
+    return np.stack((first, ROWS + ((spread >> np.uint64(32)) % np.uint64(ROWS)).astype(np.int64)))
+
+
 class AttentionModel:
-    """One causal self-attention layer over token classes, with its training step."""
-
-    def __init__(self, seed: int = 9):
-        rng = np.random.default_rng(seed)
-        shapes = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH),
-                  "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "skip": (WIDTH, CLASSES), "bias": (CLASSES,)}
-        self.w = {k: rng.normal(0, 0.2, s).astype(np.float32) for k, s in shapes.items()}
-        self.w["bias"][:] = 0
+    """One causal self-attention layer over subword ids, with its training step."""
+
+    SHAPES = {"embed": (2 * ROWS, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH),
+              "v": (WIDTH, WIDTH), "out": (2 * WIDTH, CLASSES), "bias": (CLASSES,)}
+
+    def __init__(self, rows: np.ndarray, weights: bytes | None = None):
+        self._rows, self._steps = rows, 0
+        if weights is None:
+            rng = np.random.default_rng(9)
+            self.w = {k: rng.normal(0, 0.2, s).astype(np.float32) for k, s in self.SHAPES.items()}
+            self.w["bias"][:] = 0
+        else:
+            ends = np.cumsum([np.prod(s) for s in self.SHAPES.values()])
+            parts = np.split(np.frombuffer(weights, np.float32), ends[:-1])
+            self.w = {k: p.reshape(s).copy() for (k, s), p in zip(self.SHAPES.items(), parts)}
         self._first, self._second = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        self._steps = 0
 
-    def _attend(self, classes: np.ndarray, scored: int):
-        """Logits for the tokens after the last ``scored`` places of each window."""
-        w, n = self.w, classes.shape[1]
-        x = w["embed"][classes] + w["place"][WINDOW - n:]
+    def weights(self) -> bytes:
+        return b"".join(v.tobytes() for v in self.w.values())
+
+    def embedded(self) -> np.ndarray:
+        """The input vector of every subword id."""
+        return self.w["embed"][self._rows[0]] + self.w["embed"][self._rows[1]]
+
+    def _attend(self, x: np.ndarray, scored: int):
+        """Logits for the tokens after the last ``scored`` places of each window of input vectors."""
+        w, n = self.w, x.shape[1]
+        x = x + w["place"][WINDOW - n:]
         late = x[:, n - scored:]
         q, k, v = _times(late, w["q"]), _times(x, w["k"]), _times(x, w["v"])
         a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5)
         a += np.triu(np.full((scored, n), -1e9, np.float32), n - scored + 1)
         a = np.exp(a - a.max(2, keepdims=True))
         a /= a.sum(2, keepdims=True)
-        mixed = a @ v
-        logits = _times(np.concatenate((mixed, late), 2), np.concatenate((w["out"], w["skip"])))
+        both = np.concatenate((a @ v, late), 2)
+        logits = _times(both, w["out"])
         logits += w["bias"]
-        return logits, (x, q, k, v, a, mixed)
+        return logits, (x, q, k, v, a, both)
 
-    def log_probabilities(self, classes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target class; targets follow the last places."""
-        logits, _ = self._attend(classes, targets.shape[1])
+        logits, _ = self._attend(x, targets.shape[1])
         logits -= logits.max(2, keepdims=True)
         right = np.take_along_axis(logits, targets[:, :, None], 2)[:, :, 0]
         return right - np.log(np.exp(logits, out=logits).sum(2))
 
-    def learn(self, classes: np.ndarray, targets: np.ndarray) -> None:
-        """One Adam step on full windows."""
+    def gradients(self, ids: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+        """How the mean loss over full windows changes with each weight."""
         w, scale = self.w, np.float32(WIDTH ** 0.5)
-        logits, (x, q, k, v, a, mixed) = self._attend(classes, classes.shape[1])
-        d = np.exp(logits - logits.max(2, keepdims=True))
+        rows = self._rows[:, ids.ravel()]
+        x = (w["embed"][rows[0]] + w["embed"][rows[1]]).reshape(*ids.shape, WIDTH)
+        d, (x, q, k, v, a, both) = self._attend(x, ids.shape[1])
+        d -= d.max(2, keepdims=True)
+        np.exp(d, out=d)
         d /= d.sum(2, keepdims=True)
-        np.put_along_axis(d, targets[:, :, None], np.take_along_axis(d, targets[:, :, None], 2) - 1, 2)
-        d /= targets.size
-        d_mixed = d @ w["out"].T
+        flat = d.reshape(-1, CLASSES)
+        flat[np.arange(len(flat)), targets.ravel()] -= 1
+        flat /= np.float32(targets.size)
+        d_both = _times(d, w["out"].T)
+        d_mixed = d_both[:, :, :WIDTH]
         d_a = d_mixed @ v.transpose(0, 2, 1)
         d_a = a * (d_a - (d_a * a).sum(2, keepdims=True)) / scale
         d_q, d_k, d_v = d_a @ k, d_a.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_mixed
-        d_x = d @ w["skip"].T + d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T
-        over = lambda left, right: np.tensordot(left, right, ((0, 1), (0, 1)))
-        grads = {"out": over(mixed, d), "skip": over(x, d), "bias": d.sum((0, 1)), "q": over(x, d_q),
-                 "k": over(x, d_k), "v": over(x, d_v), "place": d_x.sum(0), "embed": np.zeros_like(w["embed"])}
-        np.add.at(grads["embed"], classes, d_x)
+        d_x = d_both[:, :, WIDTH:] + _times(d_q, w["q"].T) + _times(d_k, w["k"].T) + _times(d_v, w["v"].T)
+        over = lambda left, right: left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+        each = d_x.reshape(-1, WIDTH).T
+        embed = np.stack([np.bincount(rows[0], e, 2 * ROWS) + np.bincount(rows[1], e, 2 * ROWS) for e in each], 1)
+        return {"embed": embed.astype(np.float32), "place": d_x.sum(0), "q": over(x, d_q), "k": over(x, d_k),
+                "v": over(x, d_v), "out": over(both, d), "bias": flat.sum(0)}
+
+    def learn(self, ids: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        """One Adam step."""
         self._steps += 1
-        for name, g in grads.items():
-            self._first[name] = 0.9 * self._first[name] + 0.1 * g
-            self._second[name] = 0.99 * self._second[name] + 0.01 * g * g
-            step = self._first[name] / (1 - 0.9 ** self._steps)
-            step = step / (np.sqrt(self._second[name] / (1 - 0.99 ** self._steps)) + 1e-8)
-            w[name] = (w[name] - 0.01 * step).astype(np.float32)
+        for name, g in self.gradients(ids, targets).items():
+            first, second = self._first[name], self._second[name]
+            first += np.float32(0.1) * (g - first)
+            second += np.float32(0.01) * (g * g - second)
+            size = np.sqrt(second / np.float32(1 - 0.99 ** self._steps)) + np.float32(1e-8)
+            self.w[name] -= np.float32(rate / (1 - 0.9 ** self._steps)) * first / size
+
+
+def _leaders(tokenizer: str, own: np.ndarray):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How often each rare subword id has each frequent one as the latest before it."""
+        encoder = word_encoder(tokenizer)
+        for batch in slices(batches):
+            ids, _ = _pieces(encoder, batch["text"].tolist())
+            marks = np.maximum.accumulate(np.where(own[ids] >= 0, np.arange(len(ids)), -1))
+            before = np.append(-1, marks[:-1])
+            rare = (own[ids] < 0) & (before >= 0)
+            pairs, n = np.unique(ids[rare] * FREQUENT + own[ids[before[rare]]], return_counts=True)
+            yield pd.DataFrame({"token": pairs // FREQUENT, "leader": pairs % FREQUENT, "n": n})
+    return count
 
 
-def token_classes(counts: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """The class of every subword id, from corpus counts and a sample of running ids."""
+def token_classes(training: DataFrame, counts: np.ndarray, tokenizer: str) -> np.ndarray:
+    """The class of every subword id."""
     frequent = np.argsort(-counts, kind="stable")[:FREQUENT]
     own = np.full(VOCABULARY, -1)
     own[frequent] = np.arange(FREQUENT)
-    # The latest frequent token before each place of the sample.
-    marks = np.maximum.accumulate(np.where(own[sample] >= 0, np.arange(len(sample)), -1))
-    before = np.append(-1, marks[:-1])
-    rare = (own[sample] < 0) & (before >= 0)
-    pairs, n = np.unique(sample[rare] * FREQUENT + own[sample[before[rare]]], return_counts=True)
+    pairs = training.select("text").mapInPandas(_leaders(tokenizer, own), "token int, leader int, n long")
+    best = pairs.groupBy("token", "leader").agg(F.sum("n").alias("n")).groupBy("token").agg(
+        F.max(F.struct("n", "leader"))["leader"].alias("leader")).toPandas()  # one row for each id at most
     classes = FREQUENT + np.arange(VOCABULARY) % FREQUENT
-    order = np.argsort(n, kind="stable")
-    classes[pairs[order] // FREQUENT] = FREQUENT + pairs[order] % FREQUENT
+    classes[best["token"].to_numpy(np.int64)] = FREQUENT + best["leader"].to_numpy(np.int64)
     classes[frequent] = np.arange(FREQUENT)
     return classes
 
 
-def fit_attention(counts: np.ndarray, texts: list[str | None], tokenizer: str):
-    """The model, each id's class, and each id's log probability within its class."""
-    ids, _ = _pieces(word_encoder(tokenizer), texts)
-    classes = token_classes(counts, ids)
+def within_classes(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The natural log probability of every subword id within its class."""
     smooth = counts + SMOOTHING
-    within = np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
-    model, rng = AttentionModel(), np.random.default_rng(4)
-    running = np.concatenate(([classes[END_PIECE]], classes[ids]))
-    if len(running) > WINDOW + 1:
-        for _ in range(FIT_STEPS):
-            at = rng.integers(0, len(running) - WINDOW, FIT_BATCH)[:, None] + np.arange(WINDOW + 1)
-            model.learn(running[at[:, :-1]], running[at[:, 1:]])
-    return model, classes, within
+    return np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
+
+
+def _learn(tokenizer: str, rows: np.ndarray, classes: np.ndarray, weights: bytes, rate: float):
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The weights after a task's texts, each of whose tokens is predicted once."""
+        encoder, model, tokens = word_encoder(tokenizer), AttentionModel(rows, weights), 0
+        rng = np.random.default_rng(4)
+        for batch in slices(batches):
+            ids, _ = _pieces(encoder, batch["text"].tolist())
+            count = -(-len(ids) // WINDOW)
+            running = np.full(count * WINDOW + 1, END_PIECE)
+            running[1:len(ids) + 1] = ids
+            before, after = running[:-1].reshape(-1, WINDOW), classes[running[1:]].reshape(-1, WINDOW)
+            for part in np.array_split(rng.permutation(count), -(-count // FIT_BATCH)):
+                model.learn(before[part], after[part], rate)
+            tokens += len(ids)
+        if tokens:
+            yield pd.DataFrame({"part": [TaskContext.get().partitionId() % MODEL_GROUPS], "tokens": [tokens],
+                                "weights": [model.weights()]})
+    return learn
+
+
+def _average(group: pd.DataFrame) -> pd.DataFrame:
+    """The mean of some weights by the tokens behind them, as part 0."""
+    tokens, total = group["tokens"].to_numpy(), np.float64(0)
+    for n, weights in zip(tokens, group["weights"]):
+        total = total + np.frombuffer(weights, np.float32) * (n / tokens.sum())
+    return pd.DataFrame({"part": [0], "tokens": [tokens.sum()], "weights": [total.astype(np.float32).tobytes()]})
+
+
+def fit_attention(training: DataFrame, rows: np.ndarray, classes: np.ndarray, tokenizer: str) -> bytes:
+    """The attention model's weights, learned from all texts."""
+    weights, done = AttentionModel(rows).weights(), 0
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(16))
+    for size, rate in SHARES:
+        part = training.filter((share >= done) & (share < done + size)).select("text")
+        learned = part.mapInPandas(_learn(tokenizer, rows, classes, weights, rate), LEARNED)
+        for _ in range(2):  # in groups, then the groups' means
+            learned = learned.groupBy("part").applyInPandas(_average, LEARNED)
+        mean = learned.first()
+        weights, done = bytes(mean["weights"]) if mean else weights, done + size
+    return weights
 
 
 def attention_scores(model: AttentionModel, classes: np.ndarray, within: np.ndarray,
                      ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The log10 probability of each text, given all ids and where each text starts."""
-    half, own = WINDOW // 2, classes[ids]
+    half, own, vectors = WINDOW // 2, classes[ids], model.embedded()
     scores = within[ids].astype(np.float64)
     sizes = np.diff(starts)
     # A token's inputs are the tokens before it; before a text stands an end.
-    inputs = np.concatenate(([classes[END_PIECE]], own[:-1]))
-    inputs[starts[:-1]] = classes[END_PIECE]
+    inputs = np.concatenate(([END_PIECE], ids[:-1]))
+    inputs[starts[:-1]] = END_PIECE
     # Windows start half a window apart and score their later half. The first half
     # window of a text is scored on its own.
     count = -(-sizes // half)
@@ -190,7 +276,7 @@ def attention_scores(model: AttentionModel, classes: np.ndarray, within: np.ndar
             scored = np.minimum(scored, len(ids) - 1)
             seen = scored if head else np.concatenate((at[part][:, None] + np.arange(-half, 0), scored), 1)
             if len(part):
-                logs = model.log_probabilities(inputs[seen], own[scored])
+                logs = model.log_probabilities(vectors[inputs[seen]], own[scored])
                 scores[scored[real]] += logs[real]
     return np.add.reduceat(scores, starts[:-1]) / np.log(10) if len(sizes) else np.empty(0)
 
@@ -209,14 +295,13 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
     pieces = counts.filter("kind = 1").toPandas()  # one row for each id of the vocabulary at most
     piece_counts = np.zeros(VOCABULARY, np.int64)
     piece_counts[pieces["token"]] = pieces["n"]
-    sample = hashed_sample(training.select("doc_id", "text"), "doc_id", "text", FIT_DOCUMENTS)
-    model, classes, within = fit_attention(piece_counts, sample.toPandas()["text"].tolist(), tokenizer)
-    weights, known, known_n = model.w, common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
+    rows, classes = input_rows(piece_counts), token_classes(training, piece_counts, tokenizer)
+    weights, within = fit_attention(training, rows, classes, tokenizer), within_classes(piece_counts, classes)
+    known, known_n = common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     divisor = total + SMOOTHING * (distinct + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, fitted = word_encoder(tokenizer), AttentionModel()
-        fitted.w = weights
+        encoder, fitted = word_encoder(tokenizer), AttentionModel(rows, weights)
         logs = np.append(np.log10((known_n + SMOOTHING) / divisor), 0.0)
         for batch in slices(batches):
             texts = batch["text"].tolist()

@@ -5,7 +5,9 @@ All texts, addresses and numbers below are made up for the tests.
 
 from __future__ import annotations
 
+import collections
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -264,28 +266,62 @@ def test_page_text():
     assert page_text.label_pages([pages[0], None, ""], weights) == ["A&B\nOne two.\nThree.", "", ""]
 
 
-def test_scores_match_each_token_alone(docs):
+def attention_model():
+    counts = np.ones(language_scores.VOCABULARY, np.int64)
+    classes = np.arange(language_scores.VOCABULARY) % language_scores.CLASSES
+    return (language_scores.AttentionModel(language_scores.input_rows(counts)), classes,
+            language_scores.within_classes(counts, classes))
+
+
+def test_scores_match_each_token_alone():
     """Scoring in batches equals scoring every token in a window of its own."""
     encoder = WordEncoder(tokenizer_file())
     texts = [prose(9, 60), None, prose(10, 3)]
-    counts = np.ones(language_scores.VOCABULARY, np.int64)
-    model, classes, within = language_scores.fit_attention(counts, texts, tokenizer_file())
+    model, classes, within = attention_model()
     ids, starts = language_scores._pieces(encoder, texts)
     found = language_scores.attention_scores(model, classes, within, ids, starts)
-    half = language_scores.WINDOW // 2
+    half, vectors = language_scores.WINDOW // 2, model.embedded()
     for k, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
-        own = np.concatenate(([classes[language_scores.END_PIECE]], classes[ids[a:b]]))
+        own = np.concatenate(([language_scores.END_PIECE], ids[a:b]))
         total = within[ids[a:b]].sum()
         for i in range(b - a):
-            begin = max(0, i // half - 1) * half
-            inputs = own[begin:begin + (half if i < half else 2 * half)]
-            pad = (half if i < half else 2 * half) - len(inputs)
-            targets = np.pad(own[begin + 1:begin + 1 + len(inputs)], (0, pad + len(inputs) - len(own[begin + 1:begin + 1 + len(inputs)])))
-            logs = model.log_probabilities(np.pad(inputs, (0, pad))[None], targets[None])
-            total += logs[0, i - begin]
+            begin, size = max(0, i // half - 1) * half, half if i < half else 2 * half
+            inputs, targets = (np.resize(own[c:c + size], size) for c in (begin, begin + 1))
+            total += model.log_probabilities(vectors[inputs][None], classes[targets][None])[0, i - begin]
         assert found[k] == pytest.approx(total / np.log(10), rel=1e-4)
 
 
+def test_gradients_match_small_changes():
+    model, classes, _ = attention_model()
+    rng = np.random.default_rng(1)
+    model.w = {k: v.astype(np.float64) for k, v in model.w.items()}
+    ids = rng.integers(0, 3000, (2, language_scores.WINDOW))
+    targets = classes[rng.integers(0, 3000, ids.shape)]
+    loss = lambda: -model.log_probabilities(model.embedded()[ids], targets).mean()
+    for name, g in model.gradients(ids, targets).items():
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        model.w[name][at] += 1e-4
+        more = loss()
+        model.w[name][at] -= 2e-4
+        assert g[at] == pytest.approx((more - loss()) / 2e-4, rel=1e-2), name
+        model.w[name][at] += 1e-4
+
+
+def test_base_scores_and_learning(spark):
+    rows = [(k, prose(k, 40)) for k in range(60)] + [(60, None), (61, "Unseen unseen x1"), (61, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = language_scores.score_documents(frame, F.col("doc_id") >= 50).collect()
+    tokens = lambda text: [*re.findall(r"[^ \t-\r]+", (text or "").lower()), None]
+    counts = collections.Counter(w for k, text in rows if k < 50 for w in tokens(text))
+    total = sum(counts.values())
+    log = lambda w: math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1)))
+    wanted = sorted((k, len(tokens(t)), sum(w in counts for w in tokens(t)), sum(map(log, tokens(t)))) for k, t in rows)
+    got = sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"]) for r in found)
+    assert [g[:3] for g in got] == [w[:3] for w in wanted]
+    assert [g[3] for g in got] == pytest.approx([w[3] for w in wanted])
+    assert {r["train_tokens"] for r in found} == {total} and all(r["score"] < 0 for r in found)
+
+
 @pytest.mark.parametrize("job", [
     quality.quality_report, mixing.mix_counts, mixing.mixed_documents, token_files.tokenized,
     repeated_passages.without_repeats, near_duplicates.near_duplicate_groups, personal_data.find_personal_data])
