@@ -247,8 +247,8 @@ def fit_attention(training: DataFrame, rows: np.ndarray, classes: np.ndarray, to
         learned = part.mapInPandas(_learn(tokenizer, rows, classes, weights, rate), LEARNED)
         for _ in range(2):  # in groups, then the groups' means
             learned = learned.groupBy("part").applyInPandas(_average, LEARNED)
-        mean = learned.first()
-        weights, done = bytes(mean["weights"]) if mean else weights, done + size
+        mean = learned.collect()  # one row, or none for an empty part
+        weights, done = bytes(mean[0]["weights"]) if mean else weights, done + size
     return weights
 
 
