@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from reelspark.llm.shingles import hashed_words
 
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 3_000_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -24,8 +24,8 @@ class WordEncoder:
 
     Only words not seen before go through the tokenizer. The ids of the others are
     looked up for a whole batch at once, in a hash table of numpy arrays under
-    63-bit word hashes: with a million known words, a new word is taken for one of
-    them with a chance of 1 in 10^13. The table starts afresh when it holds
+    63-bit word hashes: with three million known words, a new word is taken for one of
+    them with a chance below 1 in 10^12. The table starts afresh when it holds
     ``MAX_KNOWN_WORDS``.
     """
 
@@ -104,4 +104,6 @@ class WordEncoder:
 @functools.cache
 def word_encoder(tokenizer: str) -> WordEncoder:
     """The process's encoder for a tokenizer file; later tasks know the words of earlier ones."""
+    # Spark's tasks use all cores already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer)
