@@ -197,3 +197,25 @@ def test_lookup_by_short_id(spark, sf0001):
     found = J.prediction_lookup(spark, sf0001, [*wanted, 10_001])
     assert sorted(map(tuple, found.collect())) == sorted(
         (r["short_id"], r["record_digest"], r["p0"]) for r in stored if r["short_id"] in wanted)
+
+
+def test_steps_do_not_depend_on_number_of_models(spark):
+    """Models that differ in the schedule of their rate alone share scans, and keep their own results."""
+    rows = [(i, *[(i * k) % 11 + 0.5 for k in range(1, 9)], i % 2, i % 3) for i in range(300)]
+    data = spark.createDataFrame(rows, ["record_id", *FEATURE_COLUMNS, "Outcome", "fold"]).coalesce(2).persist()
+    data.count()
+    one = mlp.Setting(hidden=(5,), max_iter=3)
+    other = mlp.Setting(hidden=(5,), max_iter=3, learning_rate="adaptive")
+    sc, jobs, found = spark.sparkContext, [], []
+    for settings in ([one], [one, other, one, other]):
+        group = f"models-{len(settings)}"
+        sc.setJobGroup(group, "training")
+        found.append(mlp.fit_bank(data, [s for s in settings for _ in range(3)], [0, 1, 2] * len(settings), fold_col="fold"))
+        jobs.append(len(sc.statusTracker().getJobIdsForGroup(group)))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    alone = [mlp.fit_bank(data.where(f"fold <> {f}"), [other], [None])[0] for f in range(3)]
+    for i, model in enumerate(found[1]):
+        assert np.allclose(mlp.flatten(model.weights), mlp.flatten(alone[i % 3].weights), atol=1e-5)
+    accuracy = mlp.bank_accuracy(found[1], [0, 1, 2] * 4, data, "fold")
+    assert accuracy == mlp.bank_accuracy(found[0], [0, 1, 2], data, "fold") * 4
