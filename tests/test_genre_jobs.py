@@ -85,3 +85,19 @@ def test_wide_and_multi_hot_flags(spark):
     wide = G.wide_ratings(lines, pairs, vocab)
     assert wide.where("movie_id = 40").count() == 0
     assert wide.count() == 9
+
+
+@pytest.mark.parametrize("job", [J.wide_ratings])
+def test_flags_are_made_per_combination_of_genres(spark, scratch, job):
+    """No step that looks for a genre in a list reads rating lines."""
+    spark.createDataFrame([(1, 7, 1, 4.0), (2, 7, 2, None), (3, 8, 1, 0.0)], "line_no long, userID long, movieID long, rating double") \
+        .write.parquet(scratch + "/rated_movies.parquet")
+    spark.createDataFrame([(1, "Drama"), (2, "Drama"), (2, "Crime")], "movieID long, genre string") \
+        .write.parquet(scratch + "/movie_genres.parquet")
+    plan = job(spark, scratch)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    looking = [i for i, line in enumerate(plan) if "array_contains" in line]
+    assert looking
+    for i in looking:
+        end = next((k for k in range(i + 1, len(plan)) if depth[k] <= depth[i]), len(plan))
+        assert not any("line_no" in line for line in plan[i:end])
