@@ -101,7 +101,7 @@ def rating_genre_centered(spark: SparkSession, table_dir: str) -> DataFrame:
     """The rating-genre matrix minus the genre means, in every cell."""
     _, lines, pairs = _inputs(spark, table_dir)
     vocab = G.vocabulary(pairs)
-    return G.rating_genre_centered(G.rating_genre_matrix(lines, pairs, vocab), P.genre_avg(lines, pairs))
+    return G.rating_genre_centered(lines, pairs, vocab, P.genre_avg(lines, pairs))
 
 
 def genre_top_movies(spark: SparkSession, table_dir: str, k: int = 10, min_ratings: int = 10) -> DataFrame:

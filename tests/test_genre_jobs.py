@@ -87,7 +87,7 @@ def test_wide_and_multi_hot_flags(spark):
     assert wide.count() == 9
 
 
-@pytest.mark.parametrize("job", [J.wide_ratings, J.rating_genre_matrix])
+@pytest.mark.parametrize("job", [J.wide_ratings, J.rating_genre_matrix, J.rating_genre_centered])
 def test_flags_are_made_per_combination_of_genres(spark, scratch, job):
     """No step that looks for a genre in a list reads rating lines."""
     spark.createDataFrame([(1, 7, 1, 4.0), (2, 7, 2, None), (3, 8, 1, 0.0)], "line_no long, userID long, movieID long, rating double") \
