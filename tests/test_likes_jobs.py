@@ -133,3 +133,30 @@ def test_movie_preselection_json_lists_users(spark, sf0001):
     assert rows and {r["movie_id"] for r in rows} >= set(wanted)
     for r in rows:
         assert json.loads(r["body"]) == {"usersFound": sorted(wanted.get(r["movie_id"], []))}
+
+
+@pytest.mark.parametrize("by", ["user_id", "movie_id"])
+@pytest.mark.parametrize("cap", [3, 40, 1000])
+def test_preselection_over_many_ranges_of_ids(spark, monkeypatch, by, cap):
+    monkeypatch.setattr(PS, "RANGE_LINKS", 60)
+    monkeypatch.setattr(PS, "FOLLOWED_LINKS", 200)
+    monkeypatch.setattr(PS, "RETURNED_LINKS", 100)
+    links = {(u, u * k % 41) for u in range(150) for k in range(1, 2 + u % 4)} | {(u, 50) for u in range(0, 150, 3)}
+    me, via = ("user_id", "movie_id") if by == "user_id" else ("movie_id", "user_id")
+    pairs = [(u, m) if by == "user_id" else (m, u) for u, m in links]
+    edges = spark.createDataFrame(sorted(links) + [(5, None), (None, 7), (3, 3)], "user_id long, movie_id long")
+    of, to = {}, {}
+    for a, b in pairs:
+        of.setdefault(a, set()).add(b)
+        to.setdefault(b, set()).add(a)
+    near = {a: sorted(set().union(*(to[b] for b in of[a])) - {a})[:cap] for a in of}
+    capped = PS.capped_neighbours(edges, edges, by, cap).collect()
+    assert sorted(map(tuple, capped)) == sorted((a, n, i) for a in near for i, n in enumerate(near[a], 1))
+    found = PS.preselection(edges, edges, by, cap).select("seed_id", via).collect()
+    assert sorted(map(tuple, found)) == sorted((a, b) for a in near for b in set().union(*(of[n] for n in near[a])))
+
+
+def test_preselection_shuffles_links_not_pairs(spark):
+    edges = spark.createDataFrame([(u, u % 2) for u in range(400)], "user_id long, movie_id long")
+    plan = PS.preselection(edges, edges)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "neighbour_id" not in plan
