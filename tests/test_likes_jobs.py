@@ -160,3 +160,17 @@ def test_preselection_shuffles_links_not_pairs(spark):
     edges = spark.createDataFrame([(u, u % 2) for u in range(400)], "user_id long, movie_id long")
     plan = PS.preselection(edges, edges)._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroupsInPandas" in plan and "neighbour_id" not in plan
+
+
+def test_neighbour_counts_from_samples(spark, monkeypatch):
+    monkeypatch.setattr(PS, "SAMPLED_LIKERS", 2048)
+    monkeypatch.setattr(PS, "RANGE_LINKS", 5000)
+    links = [(u, 0) for u in range(20_000)] + [(u, 1 + u % 400) for u in range(15_000, 24_000)] + [(30_000, 900)]
+    edges = spark.createDataFrame(links, "user_id long, movie_id long")
+    users = spark.createDataFrame([(u,) for u in (3, 16_000, 23_000, 30_000, 30_001)], "user_id long")
+    estimate = PS.neighbour_count_estimate(edges, users)
+    assert "hll" not in estimate._jdf.queryExecution().optimizedPlan().toString()
+    found = dict(map(tuple, estimate.collect()))
+    assert abs(found[3] - 19_999) < 1500 and abs(found[16_000] - 20_009) < 1500
+    assert found[23_000] == sum(u != 23_000 and u % 400 == 200 for u in range(15_000, 24_000))
+    assert found[30_000] == found[30_001] == 0
