@@ -191,6 +191,19 @@ def _ranges(starts: np.ndarray, ids: np.ndarray, counts: np.ndarray, repeated: n
     return ids[run[first]], at[first], at[last] + PASSAGE
 
 
+def _united(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Byte ranges with those that touch or overlap in one document made one."""
+    order = np.lexsort((first, ids))
+    ids, first, end = ids[order], first[order], end[order]
+    if not len(ids):
+        return ids, first, end
+    # Each document's positions are moved past those of the one before it, with a gap.
+    moved = np.cumsum(np.append(0, ids[1:] != ids[:-1])) * (end.max() + 1)
+    reach = np.maximum.accumulate(end + moved)
+    new = np.flatnonzero(np.append(True, (first + moved)[1:] > reach[:-1]))
+    return ids[new], first[new], np.append(reach[new[1:] - 1], reach[-1]) - moved[new]
+
+
 def _passages(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The start of every passage of some runs."""
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
@@ -208,7 +221,7 @@ def _send_stretches(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[p
         starts, counts, keys, place = starts[wanted], counts[wanted], keys[wanted], place[wanted]
         ids, offset = batch["doc_id"].to_numpy(np.int64)[place], starts - bounds[place]
         repeated = _refine(pointers, _passages(starts, counts), np.repeat(ids, counts))
-        found, first, end = _ranges(offset, ids, counts, repeated)
+        found, first, end = _united(*_ranges(offset, ids, counts, repeated))
         spread = mixed(found.view(np.uint64)) % np.uint64(buckets)
         rows = [(b, True, _packed(found[p], "<i8"), _packed(first[p], "<i8"), _packed(end[p], "<i8"), b"")
                 for b, p in _by_bucket(spread.astype(np.int64))]
@@ -229,12 +242,11 @@ def _gather_stretches(group: pd.DataFrame) -> pd.DataFrame:
     data = _joined(open_["bytes"], np.uint8)
     starts = np.cumsum(counts + PASSAGE - 1) - (counts + PASSAGE - 1)
     repeated = _refine(_pointers(data), _passages(starts, counts), np.repeat(ids, counts))
-    found = _ranges(offset, ids, counts, repeated)
+    found = _united(*_ranges(offset, ids, counts, repeated))
     ids, first, end = (np.concatenate((x, _joined(settled[c], "<i8")))
                        for x, c in zip(found, ("doc_ids", "starts", "sizes")))
-    parts = list(_by_bucket(ids))
-    return pd.DataFrame({"id": [i for i, _ in parts],
-                         "ranges": [_plain(np.stack((first[p], end[p]), 1), "<i8") for _, p in parts]})
+    # A text has less than 2^31 bytes, so one number holds both ends.
+    return pd.DataFrame({"id": ids, "range": (first << 32) | end})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,8 +257,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             kept, removed, spans, done = [], 0, 0, 0
             if ranges is not None and len(ranges):
                 last = -1
-                for a, b in sorted(np.frombuffer(b"".join(ranges), "<i8").reshape(-1, 2).tolist()):
-                    a, b = max(a, done), min(b, len(data))
+                for both in sorted(ranges.tolist()):
+                    a, b = max(both >> 32, done), min(both & 0xFFFFFFFF, len(data))
                     if b > a:
                         spans += a != last
                         kept.append(data[done:a])
@@ -267,8 +279,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # Both joins below read one and the same shuffle of the texts.
     known = docs.join(shared, docs["doc_id"] == shared["id"], "left").select("doc_id", "text", "shared")
     ranges = known.mapInPandas(functools.partial(_send_stretches, buckets=buckets), STRETCHES).groupBy(
-        "bucket").applyInPandas(_gather_stretches, "id long, ranges binary").groupBy("id").agg(
-        F.collect_list("ranges").alias("ranges"))
+        "bucket").applyInPandas(_gather_stretches, "id long, range long").groupBy("id").agg(
+        F.collect_list("range").alias("ranges"))
     return docs.join(ranges, docs["doc_id"] == ranges["id"], "left").select("doc_id", "text", "ranges").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -136,6 +136,14 @@ def test_line_repeated_within_copies_is_removed_everywhere(spark):
     assert [(found[i]["n_removed"], found[i]["n_spans"]) for i in range(3)] == [(0, 0), (len(text), 1), (len(text), 1)]
 
 
+def test_touching_ranges_of_a_document_become_one():
+    """Ranges of other documents stay apart, however close their positions are."""
+    rows = [(2, 60, 110), (1, 50, 120), (2, 0, 55), (1, 0, 90), (1, 120, 170), (2, 110, 160), (3, 10, 200), (3, 20, 80), (3, 190, 240)]
+    united = repeated_passages._united(*np.array(rows).T)
+    assert list(zip(*map(np.ndarray.tolist, united))) == [(1, 0, 170), (2, 0, 55), (2, 60, 160), (3, 10, 240)]
+    assert [len(part) for part in repeated_passages._united(*np.empty((3, 0), np.int64))] == [0, 0, 0]
+
+
 def groups_of(rows: list[tuple]) -> dict:
     """The smallest id that each text reaches over pairs of at least 75% common shingles."""
     sets = {}
