@@ -52,6 +52,7 @@ LEARNED = "part int, tokens long, weights binary"
 COMMON_WORDS = 200_000
 END_WORD = 0  # stands for the hash of a text's end
 SMOOTHING = 0.1
+SCORED_CHARACTERS = 500_000  # scored at once; each takes up to 60 bytes of a task's memory
 
 
 def _pieces(encoder: WordEncoder, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -303,7 +304,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, fitted = word_encoder(tokenizer), AttentionModel(rows, weights)
         logs = np.append(np.log10((known_n + SMOOTHING) / divisor), 0.0)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SCORED_CHARACTERS):
             texts = batch["text"].tolist()
             tokens, starts = _words(texts)
             place = np.searchsorted(known, tokens)
