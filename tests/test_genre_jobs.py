@@ -101,3 +101,10 @@ def test_flags_are_made_per_combination_of_genres(spark, scratch, job):
     for i in looking:
         end = next((k for k in range(i + 1, len(plan)) if depth[k] <= depth[i]), len(plan))
         assert not any("line_no" in line for line in plan[i:end])
+
+
+def test_lines_meet_by_user_before_they_are_summed(spark):
+    """A row of sums for every genre is wide, so none is shuffled."""
+    lines, pairs = _hand_tables(spark)[:2]
+    plan = P.user_genre_totals(lines, pairs, ["Action", "Drama"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan[:plan.index("Exchange hashpartitioning(user_id")]
