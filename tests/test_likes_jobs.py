@@ -135,6 +135,21 @@ def test_movie_preselection_json_lists_users(spark, sf0001):
         assert json.loads(r["body"]) == {"usersFound": sorted(wanted.get(r["movie_id"], []))}
 
 
+def test_preselection_bodies_come_from_whole_lists(spark, monkeypatch):
+    """No row per candidate is made, also where a seed's neighbours lie in several ranges."""
+    import json
+    monkeypatch.setattr(PS, "RANGE_LINKS", 60)
+    edges = spark.createDataFrame([(u, m) for u in range(90) for m in (u % 7, 10 + u % 5)] + [(99, 99)], "user_id long, movie_id long")
+    monkeypatch.setattr(J, "like_graph", lambda *_: J.LikeGraph(edges, edges.select("user_id").distinct(), None))
+    monkeypatch.setattr(J, "_user_seeds", lambda g: spark.createDataFrame([(3,), (3,), (99,), (500,), (None,)], "user_id long"))
+    bodies = J.preselection_json(spark, "")
+    plan = bodies._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan and "explode(found" not in plan
+    near = {u for u in range(90) if u != 3 and (u % 7 == 3 or u % 5 == 3)}
+    expected = sorted({m for u in near for m in (u % 7, 10 + u % 5)})
+    assert sorted((r["user_id"], json.loads(r["body"])["moviesFound"]) for r in bodies.collect()) == [(3, expected), (99, [])]
+
+
 @pytest.mark.parametrize("by", ["user_id", "movie_id"])
 @pytest.mark.parametrize("cap", [3, 40, 1000])
 def test_preselection_over_many_ranges_of_ids(spark, monkeypatch, by, cap):
